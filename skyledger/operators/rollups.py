@@ -62,6 +62,8 @@ def combine_means(parts: DataFrame, keys: Sequence[str], measures: Sequence[str]
     for m in measures:
         aggs += [F.sum(_sum(m)).alias(_sum(m)), F.sum(_cnt(m)).alias(_cnt(m))]
     if with_mode:
+        # Votes are counted per key first; the partials may be finer than the key (days within a month).
+        parts = parts.groupBy(*keys, VOTE).agg(*aggs)
         voted = F.col(VOTE).isNotNull()
         aggs += [
             F.max(F.when(voted, F.struct(F.col(ROW_COUNT).alias("n"), F.col(VOTE).alias("v")))).alias("_hi"),

@@ -1,4 +1,4 @@
--- Cleaned observations of the month-of-year mean fill, over the rows of {source}.
+-- Cleaned observations of the month-of-year mean fill over a source of raw observation rows.
 -- Parse: exact missing tokens are missing; otherwise the trimmed text must match the
 -- accepted forms and cast to a valid timestamp once the zone suffix is removed.
 WITH src AS (
