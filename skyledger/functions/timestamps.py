@@ -20,15 +20,14 @@ STATUS_MISSING = "missing"
 STATUS_UNPARSEABLE = "unparseable"
 
 # Date, then optionally a space or T with HH:MM[:SS[.fraction]], then an optional
-# space and a zone: Z, +HH:MM, -HH:MM, +HHMM or -HHMM.
+# space and a zone: Z, +HH:MM, -HH:MM, +HHMM or -HHMM. Group 1 is the local date
+# and time, group 2 the zone.
 OBSERVED_AT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[ T](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?"
+    r"^(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
     r" ?(Z|[+-]\d{2}:?\d{2})?$"
 )
-
-# The zone suffix alone, with the optional space before it.
-ZONE_SUFFIX_PATTERN = r" ?(Z|[+-]\d{2}:?\d{2})$"
+# Characters trimmed around the text (the ASCII white space of regular expressions).
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def with_parsed_time(df: DataFrame, source: str = "observed_at", tokens=MISSING_TOKENS) -> DataFrame:
@@ -38,21 +37,26 @@ def with_parsed_time(df: DataFrame, source: str = "observed_at", tokens=MISSING_
     a valid calendar date and time in the accepted forms, else `unparseable`.
     The other outputs are null unless status is `ok`.
 
-    The pattern only validates the form; the value itself comes from Spark's
-    native cast of the text without its zone suffix, which rejects impossible
-    dates and times (30 February, hour 25, second 60). The expressions are kept
-    small on purpose: the optimizer pushes filters on `status` below this
-    projection and inlines them there.
+    One anchored pattern both validates the form and splits off the zone; the
+    value itself comes from Spark's native cast of the local part, which
+    rejects impossible dates and times (30 February, hour 25, second 60). The
+    expressions are kept small on purpose: the optimizer pushes filters on
+    `status` below this projection and inlines them there.
     """
     raw = F.col(source)
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    trimmed = F.btrim(raw, F.lit(WHITESPACE))
     missing = raw.isNull() | raw.isin(*tokens)
-    body = F.regexp_replace(trimmed, ZONE_SUFFIX_PATTERN, "")
-    ts = F.when(~missing & trimmed.rlike(OBSERVED_AT_PATTERN), body.try_cast("timestamp_ntz"))
-    staged = df.withColumns({"_ttrim": trimmed, "_tts": ts})
+    staged = df.withColumns(
+        {
+            "_tlocal": F.regexp_extract(trimmed, OBSERVED_AT_PATTERN, 1),
+            "_tzone": F.regexp_extract(trimmed, OBSERVED_AT_PATTERN, 2),
+        }
+    )
+    ts = F.when(~missing & (F.col("_tlocal") != ""), F.col("_tlocal").try_cast("timestamp_ntz"))
+    staged = staged.withColumn("_tts", ts)
     ts = F.col("_tts")
     ok = ts.isNotNull()
-    zone = F.regexp_extract(F.col("_ttrim"), ZONE_SUFFIX_PATTERN, 1)
+    zone = F.col("_tzone")
     return staged.select(
         *df.columns,
         F.when(ok, F.lit(STATUS_OK))

@@ -24,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Generated methods above 8000 bytes of bytecode are never JIT-compiled by the JVM and
+    # run interpreted; with this limit Spark falls back to per-operator code for such stages.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -16,6 +16,19 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores over all cores.
+
+    Parquet splits at row-group granularity, so a small data set may give only
+    one or two tasks. Large data sets have far more splits than cores and are
+    returned as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A stored table as a DataFrame."""
     return spark.read.parquet(table_path(base_dir, name))
@@ -23,7 +36,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw observation lines: observed_at text, station, summary, precipitation, measures, arrival time."""
-    return read_table(spark, base_dir, "readings")
+    return spread(read_table(spark, base_dir, "readings"))
 
 
 def read_stations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,4 +46,4 @@ def read_stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered observation files: id, name, station, arrival time and raw bytes."""
-    return read_table(spark, base_dir, "deliveries")
+    return spread(read_table(spark, base_dir, "deliveries"))
