@@ -1,39 +1,19 @@
--- Cleaned observations of the month-of-year mean fill over a source of raw observation rows.
--- Parse: exact missing tokens are missing; otherwise the trimmed text must match the
--- accepted forms and cast to a valid timestamp once the zone suffix is removed.
-WITH src AS (
-  SELECT * FROM {source}
-), parsed AS (
-  SELECT *,
-    CASE
-      WHEN observed_at IS NULL OR observed_at IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A',
-        'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL
-      WHEN regexp_full_match(regexp_replace(observed_at, '^\s+|\s+$', '', 'g'),
-        '(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?)? ?(Z|[+-]\d{2}:?\d{2})?')
-      THEN try_cast(regexp_replace(regexp_replace(observed_at, '^\s+|\s+$', '', 'g'), ' ?(Z|[+-]\d{2}:?\d{2})$', '') AS TIMESTAMP)
-    END AS local_ts
-  FROM src
-), ok AS (
-  SELECT * EXCLUDE (local_ts, temperature_c, humidity, wind_speed_kmh, visibility_km, pressure_millibars, apparent_temperature_c),
-    CAST(local_ts AS DATE) AS local_date, month(local_ts) AS m,
-    CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END AS temperature_c,
-    CASE WHEN isnan(apparent_temperature_c) THEN NULL ELSE apparent_temperature_c END AS apparent_temperature_c,
-    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
-    CASE WHEN isnan(wind_speed_kmh) THEN NULL ELSE wind_speed_kmh END AS wind_speed_kmh,
-    CASE WHEN isnan(visibility_km) THEN NULL ELSE visibility_km END AS visibility_km,
-    CASE WHEN isnan(pressure_millibars) THEN NULL ELSE pressure_millibars END AS pressure_millibars
-  FROM parsed WHERE local_ts IS NOT NULL
+-- Cleaned observations of the month-of-year mean fill: readable rows, gaps in five measures filled
+-- with the mean of their fill group (month of year, optionally with the station) over rows before
+-- de-duplication, time cut to the local date, then distinct rows.
+WITH ok AS (
+  SELECT * EXCLUDE (status, local_ts, utc_offset, _missing) FROM ({parsed}) WHERE status = 'ok'
 ), means AS (
-  SELECT m, avg(temperature_c) AS t, avg(humidity) AS h, avg(wind_speed_kmh) AS w,
+  SELECT {fill_keys}, avg(temperature_c) AS t, avg(humidity) AS h, avg(wind_speed_kmh) AS w,
          avg(visibility_km) AS v, avg(pressure_millibars) AS p
-  FROM ok GROUP BY m
+  FROM ok GROUP BY {fill_keys}
 ), filled AS (
-  SELECT ok.* EXCLUDE (observed_at, m, temperature_c, humidity, wind_speed_kmh, visibility_km, pressure_millibars),
+  SELECT ok.* EXCLUDE (observed_at, month, temperature_c, humidity, wind_speed_kmh, visibility_km, pressure_millibars),
     coalesce(ok.temperature_c, means.t) AS temperature_c,
     coalesce(ok.humidity, means.h) AS humidity,
     coalesce(ok.wind_speed_kmh, means.w) AS wind_speed_kmh,
     coalesce(ok.visibility_km, means.v) AS visibility_km,
     coalesce(ok.pressure_millibars, means.p) AS pressure_millibars
-  FROM ok JOIN means USING (m)
+  FROM ok JOIN means USING ({fill_keys})
 )
 SELECT DISTINCT * FROM filled

@@ -3,14 +3,14 @@
 WITH cleaned AS (
   {cleaned}
 ), daily AS (
-  SELECT local_date AS formatted_date,
+  SELECT {key_select}local_date AS formatted_date,
     avg(temperature_c) AS avg_temperature_c,
     avg(apparent_temperature_c) AS avg_apparent_temperature_c,
     avg(humidity) AS avg_humidity,
     avg(wind_speed_kmh) AS avg_wind_speed_kmh,
     avg(visibility_km) AS avg_visibility_km,
     avg(pressure_millibars) AS avg_pressure_millibars
-  FROM cleaned GROUP BY local_date
+  FROM cleaned GROUP BY ALL
 )
 SELECT *,
   CASE

@@ -3,21 +3,22 @@
 WITH cleaned AS (
   {cleaned}
 ), rows_m AS (
-  SELECT *, month(local_date) AS month,
+  SELECT *, {time_keys},
     CASE WHEN precip_type IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
       'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE precip_type END AS vote
   FROM cleaned
 ), means AS (
-  SELECT month, avg(temperature_c) AS avg_temperature_c, avg(apparent_temperature_c) AS avg_apparent_temperature_c,
+  SELECT {keys}, avg(temperature_c) AS avg_temperature_c, avg(apparent_temperature_c) AS avg_apparent_temperature_c,
     avg(humidity) AS avg_humidity, avg(visibility_km) AS avg_visibility_km,
     avg(pressure_millibars) AS avg_pressure_millibars
-  FROM rows_m GROUP BY month
+  FROM rows_m GROUP BY {keys}
 ), votes AS (
-  SELECT month, vote, count(*) AS n FROM rows_m WHERE vote IS NOT NULL GROUP BY month, vote
+  SELECT {keys}, vote, count(*) AS n FROM rows_m WHERE vote IS NOT NULL GROUP BY {keys}, vote
 ), ranked AS (
-  SELECT month, vote, n, max(n) OVER (PARTITION BY month) AS top FROM votes
+  SELECT {keys}, vote, n, max(n) OVER (PARTITION BY {keys}) AS top FROM votes
 ), modes AS (
-  SELECT month, CASE WHEN count(*) = 1 THEN min(vote) END AS mode_precip_type
-  FROM ranked WHERE n = top GROUP BY month
+  SELECT {keys}, CASE WHEN count(*) = 1 THEN min(vote) END AS mode_precip_type, max(top) AS top_count
+  FROM ranked WHERE n = top GROUP BY {keys}
 )
-SELECT means.*, modes.mode_precip_type FROM means LEFT JOIN modes USING (month)
+SELECT means.*, modes.mode_precip_type, coalesce(modes.top_count, 0) AS top_count
+FROM means LEFT JOIN modes USING ({keys})

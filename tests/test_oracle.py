@@ -1,4 +1,4 @@
-"""The daily and monthly tables against independent DuckDB SQL over the same stored tables."""
+"""Every query that has reference SQL, against DuckDB over the same stored tables."""
 
 from __future__ import annotations
 
@@ -7,24 +7,37 @@ import os
 import duckdb
 import pytest
 
-from skyledger.plans import weather_tables
+from skyledger.plans import profiles, weather_tables
 from skyledger.plans.oracle import oracle_queries
 
 from .helpers import bag
 
-QUERIES = {"daily_weather": weather_tables.daily_weather, "monthly_weather": weather_tables.monthly_weather}
+QUERIES = {
+    name: getattr(module, name)
+    for module in (weather_tables, profiles)
+    for name in oracle_queries()
+    if hasattr(module, name)
+}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_root, scale, name):
-    base = os.path.join(data_root, scale)
+def test_every_reference_sql_has_a_query():
+    assert set(oracle_queries()) == set(QUERIES)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request, data_root):
+    base = os.path.join(data_root, request.param)
     con = duckdb.connect()
     for table in ("readings", "stations", "deliveries"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet')")
+    return base, con
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, duck, name):
+    base, con = duck
     df = QUERIES[name](spark, base)
     rel = con.execute(oracle_queries()[name])
     cols = [c[0] for c in rel.description]
-    idx = [cols.index(c) for c in df.columns]
-    expected = [tuple(r[i] for i in idx) for r in rel.fetchall()]
-    assert bag(df.collect()) == bag(expected)
+    assert cols == df.columns
+    assert bag(df.collect()) == bag(rel.fetchall())
