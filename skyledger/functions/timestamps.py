@@ -45,20 +45,20 @@ def with_parsed_time(df: DataFrame, source: str = "observed_at", tokens=MISSING_
     """
     raw = F.col(source)
     trimmed = F.btrim(raw, F.lit(WHITESPACE))
-    missing = raw.isNull() | raw.isin(*tokens)
     staged = df.withColumns(
         {
+            "_tmissing": raw.isNull() | raw.isin(*tokens),
             "_tlocal": F.regexp_extract(trimmed, OBSERVED_AT_PATTERN, 1),
             "_tzone": F.regexp_extract(trimmed, OBSERVED_AT_PATTERN, 2),
         }
     )
+    missing = F.col("_tmissing")
     ts = F.when(~missing & (F.col("_tlocal") != ""), F.col("_tlocal").try_cast("timestamp_ntz"))
     staged = staged.withColumn("_tts", ts)
     ts = F.col("_tts")
     ok = ts.isNotNull()
     zone = F.col("_tzone")
-    return staged.select(
-        *df.columns,
+    parsed = F.struct(
         F.when(ok, F.lit(STATUS_OK))
         .when(missing, F.lit(STATUS_MISSING))
         .otherwise(F.lit(STATUS_UNPARSEABLE))
@@ -73,6 +73,10 @@ def with_parsed_time(df: DataFrame, source: str = "observed_at", tokens=MISSING_
             .when(F.length(zone) == 6, zone),
         ).alias("utc_offset"),
     )
+    # The results come out of a generator (one row per input row): the optimizer does not
+    # push filters on generated columns below it, so a filter on `status` is evaluated after
+    # the parse, which runs once per row, instead of being inlined into the scan a second time.
+    return staged.select(*df.columns, F.inline(F.array(parsed)))
 
 
 def offset_minutes(utc_offset: Column) -> Column:
