@@ -97,8 +97,11 @@ def cleaned_observations(
 
 
 def observation_partials(
-    cleaned: DataFrame, station_col: str | None = None, measures: Sequence[str] = MEASURES
+    cleaned: DataFrame, station_col: str | None = None, measures: Sequence[str] = MEASURES, by_vote: bool = True
 ) -> DataFrame:
-    """Per (station,) local date and precipitation vote: row count and measure sums and counts."""
+    """Per (station,) local date (and precipitation vote): row count and measure sums and counts.
+
+    Without `by_vote` the partials serve only means, one row per date.
+    """
     keys = ([station_col] if station_col else []) + ["local_date"]
-    return partials(cleaned, keys, measures)
+    return partials(cleaned, keys, measures, vote_col="precip_type" if by_vote else None)

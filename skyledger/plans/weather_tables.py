@@ -29,6 +29,7 @@ from skyledger.plans.observations import (
     observation_partials,
     parse_observations,
 )
+from skyledger.session import work_root
 from skyledger.sources.tables import read_readings
 
 DAILY_COLUMNS = ["formatted_date", *[avg_name(m) for m in MEASURES], "wind_strength"]
@@ -48,11 +49,13 @@ class WeatherTables:
         policy: FillPolicy = MONTH_MEAN_FILL,
         station_col: str | None = None,
         time_col: str = "observed_at",
+        shared: bool = False,
     ):
         self.raw = raw
         self.policy = policy
         self.station_col = station_col
         self.time_col = time_col
+        self.shared = shared
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -64,7 +67,18 @@ class WeatherTables:
 
     @cached_property
     def partials(self) -> DataFrame:
-        return observation_partials(self.cleaned, self.station_col)
+        """Partials of the cleaned rows.
+
+        When several tables are read from one object (`shared`), the partials
+        are checkpointed to the shared work folder once, which cuts the lineage
+        back to the raw rows and keeps the raw data from being scanned again
+        for each table.
+        """
+        parts = observation_partials(self.cleaned, self.station_col)
+        if self.shared:
+            work_root(self.raw.sparkSession)
+            parts = parts.checkpoint()
+        return parts
 
     @property
     def _extra(self) -> list[str]:
@@ -72,7 +86,9 @@ class WeatherTables:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return daily_table(self.partials, MEASURES, extra_keys=self._extra)
+        # Alone, the daily table needs no precipitation votes: one aggregation level less.
+        parts = self.partials if self.shared else observation_partials(self.cleaned, self.station_col, by_vote=False)
+        return daily_table(parts, MEASURES, extra_keys=self._extra)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -99,16 +115,16 @@ class WeatherTables:
         return _validation_report(self.daily, self.monthly, group=self._extra)
 
 
-def month_tables(spark: SparkSession, base_dir: str) -> WeatherTables:
-    return WeatherTables(read_readings(spark, base_dir), MONTH_MEAN_FILL)
+def month_tables(spark: SparkSession, base_dir: str, shared: bool = False) -> WeatherTables:
+    return WeatherTables(read_readings(spark, base_dir), MONTH_MEAN_FILL, shared=shared)
 
 
-def global_tables(spark: SparkSession, base_dir: str) -> WeatherTables:
-    return WeatherTables(read_readings(spark, base_dir), GLOBAL_MEAN_FILL)
+def global_tables(spark: SparkSession, base_dir: str, shared: bool = False) -> WeatherTables:
+    return WeatherTables(read_readings(spark, base_dir), GLOBAL_MEAN_FILL, shared=shared)
 
 
-def station_tables(spark: SparkSession, base_dir: str) -> WeatherTables:
-    return WeatherTables(read_readings(spark, base_dir), MONTH_MEAN_FILL, station_col="station_code")
+def station_tables(spark: SparkSession, base_dir: str, shared: bool = False) -> WeatherTables:
+    return WeatherTables(read_readings(spark, base_dir), MONTH_MEAN_FILL, station_col="station_code", shared=shared)
 
 
 # ---- published tables -------------------------------------------------------
@@ -187,17 +203,17 @@ def _report(tables: WeatherTables) -> DataFrame:
 
 def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations of the sixteen quality rules, month-of-year fill variant."""
-    return _report(month_tables(spark, base_dir))
+    return _report(month_tables(spark, base_dir, shared=True))
 
 
 def validation_report_global_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations of the sixteen quality rules, whole-table fill variant."""
-    return _report(global_tables(spark, base_dir))
+    return _report(global_tables(spark, base_dir, shared=True))
 
 
 def station_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station, the rules with at least one violation on the per-station tables."""
-    report = station_tables(spark, base_dir).report
+    report = station_tables(spark, base_dir, shared=True).report
     return report.where(F.col("violations") > 0).select(
         "station_code", "table_name", "rule", "column_name", "violations"
     )
