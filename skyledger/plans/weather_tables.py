@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timestamps import STATUS_OK, STATUS_UNPARSEABLE
@@ -178,15 +178,11 @@ def monthly_precip_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_weather_with_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily table with a gapless surrogate id in date order.
+    """Daily table with a gapless surrogate id in date order (1 for the earliest date)."""
+    from skyledger.operators.numbering import dense_row_ids
 
-    The daily table has one row per calendar day, so its size is bounded by the
-    length of the record (about 366 rows a year); numbering it in one ordered
-    window is cheap whatever the size of the raw data.
-    """
     daily = month_tables(spark, base_dir).daily
-    numbered = daily.withColumn("id", F.row_number().over(Window.orderBy("formatted_date")).cast("int"))
-    return numbered.select("id", *DAILY_COLUMNS)
+    return dense_row_ids(daily, "formatted_date").select("id", *DAILY_COLUMNS)
 
 
 def preview_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -100,3 +100,13 @@ def test_lookup_join_salted_equals_broadcast(spark):
 
     assert sorted(map(tuple, plain), key=order) == sorted(map(tuple, salted), key=order)
     assert len(salted) == len(rows)
+
+
+def test_dense_row_ids_across_partitions(spark):
+    from skyledger.operators.numbering import dense_row_ids
+
+    rows = [(i * 7 % 1000, f"r{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    got = sorted((r["id"], r["k"]) for r in dense_row_ids(df, "k", partitions=5).collect())
+    assert [i for i, _ in got] == list(range(1, 1001))
+    assert [k for _, k in got] == sorted(k for k, _ in rows)
