@@ -76,7 +76,7 @@ def _band_case(value: str, month: str) -> str:
     return f"NOT coalesce(CASE {month} {arms} END, false)"
 
 
-def _validation_sql(daily: str, monthly: str) -> str:
+def _validation_sql(daily: str, monthly: str, group: str | None = None) -> str:
     d = [("not_null", c, f"{c} IS NULL") for c in (
         "avg_temperature_c", "avg_apparent_temperature_c", "avg_humidity", "avg_wind_speed_kmh",
         "avg_visibility_km", "avg_pressure_millibars")]
@@ -88,9 +88,11 @@ def _validation_sql(daily: str, monthly: str) -> str:
           ("seasonal_band", "avg_temperature_c", _band_case("avg_temperature_c", "month(formatted_date)"))]
     m += [("temperature_range", "avg_temperature_c", "avg_temperature_c < -50 OR avg_temperature_c > 50"),
           ("humidity_range", "avg_humidity", "avg_humidity < 0 OR avg_humidity > 1")]
+    lead = f"{group}, " if group else ""
+    tail = f" GROUP BY {group}" if group else ""
     parts = [
-        f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{col}' AS column_name, "
-        f"CAST(count(*) FILTER (WHERE {pred}) AS BIGINT) AS violations FROM ({src})"
+        f"SELECT {lead}'{table}' AS table_name, '{rule}' AS rule, '{col}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {pred}) AS BIGINT) AS violations FROM ({src}){tail}"
         for table, src, rules in (("daily_weather", daily, d), ("monthly_weather", monthly, m))
         for rule, col, pred in rules
     ]
@@ -131,6 +133,10 @@ def oracle_queries() -> dict[str, str]:
     )
     q["validation_report"] = _validation_sql(daily, monthly)
     q["validation_report_global_fill"] = _validation_sql(daily_b, monthly_sql(global_clean))
+    station_monthly = grouped_sql(station_clean, "station_code, month", "month(local_date) AS month")
+    q["station_validation_report"] = (
+        f"SELECT * FROM ({_validation_sql(station_daily, station_monthly, 'station_code')}) WHERE violations > 0"
+    )
     q["seasonal_outliers"] = (
         f"SELECT {DAILY_COLUMNS}, month(formatted_date) AS month FROM ({daily}) "
         f"WHERE {_band_case('avg_temperature_c', 'month(formatted_date)')}"
