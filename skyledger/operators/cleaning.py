@@ -59,7 +59,12 @@ def impute_means(
     elif bounded_groups:
         joined = df.join(F.broadcast(means.drop(ROWS)), list(by), "left")
     else:
-        means = means.persist()
+        # The means are counted for the size check and then joined: checkpointing computes
+        # them once and keeps them on the shared file system rather than in executor memory.
+        from skyledger.session import work_root
+
+        work_root(df.sparkSession)
+        means = means.checkpoint()
         joined = lookup_join(df, means.drop(ROWS), list(by), key_counts=means, count_col=ROWS)
     filled = joined.withColumns(
         {m: F.coalesce(F.col(m), F.col(FILL_PREFIX + m)) for m in measures}

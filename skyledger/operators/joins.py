@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_ROWS_PER_TASK = 2_000_000
+# Session settings that override the defaults on a cluster.
+BROADCAST_ROWS_KEY = "skyledger.lookup.broadcastRows"
+ROWS_PER_TASK_KEY = "skyledger.lookup.rowsPerTask"
 
 _SALTS = "_lookup_salts"
 _SALT = "_lookup_salt"
@@ -55,14 +58,21 @@ def lookup_join(
     how: str = "left",
     key_counts: DataFrame | None = None,
     count_col: str = "count",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    broadcast_rows: int | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join per-key values of `small` (unique on `keys`) onto every row of `big`.
 
     `key_counts` gives the big side's row count per key (column `count_col`);
-    when omitted it is computed with a partial aggregation of `big`.
+    when omitted it is computed with a partial aggregation of `big`. The two
+    thresholds default to the session settings `skyledger.lookup.broadcastRows`
+    and `skyledger.lookup.rowsPerTask`.
     """
+    conf = big.sparkSession.conf
+    if broadcast_rows is None:
+        broadcast_rows = int(conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
+    if rows_per_task is None:
+        rows_per_task = int(conf.get(ROWS_PER_TASK_KEY, str(DEFAULT_ROWS_PER_TASK)))
     keys = list(keys)
     small_b = broadcast_if_small(small, broadcast_rows)
     if small_b is not None:

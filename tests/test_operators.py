@@ -110,3 +110,21 @@ def test_dense_row_ids_across_partitions(spark):
     got = sorted((r["id"], r["k"]) for r in dense_row_ids(df, "k", partitions=5).collect())
     assert [i for i, _ in got] == list(range(1, 1001))
     assert [k for _, k in got] == sorted(k for k, _ in rows)
+
+
+def test_station_fill_salted_path_matches(spark, odd):
+    """Forcing the shuffle-and-salt branch of the per-station fill gives the same daily table."""
+    from skyledger.plans import weather_tables
+
+    from .helpers import bag
+
+    expected = weather_tables.daily_weather_by_station(spark, odd).collect()
+    spark.conf.set("skyledger.lookup.broadcastRows", "0")
+    spark.conf.set("skyledger.lookup.rowsPerTask", "50")
+    try:
+        salted_df = weather_tables.daily_weather_by_station(spark, odd)
+        salted = salted_df.collect()
+    finally:
+        spark.conf.unset("skyledger.lookup.broadcastRows")
+        spark.conf.unset("skyledger.lookup.rowsPerTask")
+    assert bag(salted) == bag(expected)
