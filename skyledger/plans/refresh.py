@@ -38,7 +38,7 @@ from skyledger.plans.observations import GLOBAL_MEAN_FILL, MONTH_MEAN_FILL, Fill
 from skyledger.plans.weather_tables import WeatherTables
 from skyledger.session import work_root
 from skyledger.sources import sinks
-from skyledger.sources.tables import read_readings
+from skyledger.sources.tables import read_readings, read_table
 
 DAILY_SCHEMA = T.StructType(
     [T.StructField("formatted_date", T.DateType())]
@@ -252,7 +252,9 @@ def write_observations_store(raw: DataFrame, path: str) -> None:
 def observations_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the partitioned store twice (a rerun replaces partitions) and count rows per partition."""
     path = os.path.join(work_root(spark), "observations_store", uuid.uuid4().hex)
-    raw = read_readings(spark, base_dir)
+    # Read as stored: rows arrive roughly in time order, so each task touches few month
+    # partitions and writes few files; spreading the scan would scatter every month over every task.
+    raw = read_table(spark, base_dir, "readings")
     write_observations_store(raw, path)
     write_observations_store(raw, path)
     store = spark.read.parquet(path)
