@@ -66,6 +66,21 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame) -> None:
     df.select(*table_cols).write.insertInto(name, overwrite=True)
 
 
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace a database table's rows with `df` over JDBC, keeping the table's definition.
+
+    `truncate` empties an existing table instead of dropping it, so column types
+    and grants set by the database owner survive a reload.
+    """
+    writer = df.write.mode("overwrite").option("truncate", True)
+    writer.jdbc(url, table, properties=properties or {})
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """A database table as a DataFrame."""
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write `df` partitioned by `partition_cols`, replacing only the partitions it holds.
 

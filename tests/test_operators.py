@@ -41,6 +41,7 @@ def test_seasonal_band_inclusive(spark, month, value, outside):
 
 
 def _tables(spark, daily_rows, monthly_rows):
+    """Made-up daily and monthly rows for the rule checks."""
     daily = spark.createDataFrame(
         daily_rows,
         "formatted_date date, avg_temperature_c double, avg_apparent_temperature_c double, avg_humidity double, "

@@ -296,3 +296,19 @@ def test_duplicate_deliveries_brute_force(spark, odd):
             first[r["payload"]] = r["delivery_id"]
     got = {r["delivery_id"]: r["first_delivery_id"] for r in deliveries.duplicate_deliveries(spark, odd).collect()}
     assert got == expected
+
+
+def test_jdbc_replace_keeps_one_copy(spark, sf0001):
+    """Both rollups loaded twice into an in-process database (embedded Derby, no server)."""
+    from skyledger.sources import sinks
+
+    url = "jdbc:derby:memory:weather_jdbc_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    daily = weather_tables.daily_weather(spark, sf0001)
+    monthly = weather_tables.monthly_weather(spark, sf0001)
+    for _ in range(2):
+        sinks.replace_jdbc_table(daily, url, "DAILY_WEATHER", props)
+        sinks.replace_jdbc_table(monthly, url, "MONTHLY_WEATHER", props)
+    back = sinks.read_jdbc_table(spark, url, "DAILY_WEATHER", props)
+    assert bag(back.collect()) == bag(daily.collect())
+    assert bag(sinks.read_jdbc_table(spark, url, "MONTHLY_WEATHER", props).collect()) == bag(monthly.collect())
