@@ -13,10 +13,11 @@ For a date, with n distinct rows, s present values summing to S, and a month
 fill value f, the filled mean is (S + (n - s) * f) / n, or S / s when the month
 has no value at all. So the streams keep only additive pieces: per-date
 (n, s, S) of de-duplicated rows, and per-month sums and counts of all readable
-rows for the fill values. The table is recomputed from those small pieces after
-each batch. The decomposition fills after de-duplicating, which differs from
-filling first only when a row with a gap equals another row whose value is
-exactly the month's mean.
+rows for the fill values. Each batch folds its pieces into versioned running
+totals (one row per date, one per month), and the table is recomputed from the
+latest totals, so a refresh never rereads earlier batches. The decomposition
+fills after de-duplicating, which differs from filling first only when a row
+with a gap equals another row whose value is exactly the month's mean.
 """
 
 from __future__ import annotations
@@ -61,6 +62,41 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers of the `v=<n>` folders under `path`."""
+    if not sinks.path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
+def fold_totals(batch_pieces: DataFrame, totals_root: str, epoch_id: int, keys: Sequence[str],
+                schema: T.StructType) -> None:
+    """Write running totals for `epoch_id`: the totals of the latest earlier epoch plus this batch's pieces.
+
+    Each version is built from the one before it, never from itself, so a re-run
+    of an epoch writes the same version again.
+    """
+    spark = batch_pieces.sparkSession
+    earlier = [v for v in _versions(spark, totals_root) if v < epoch_id]
+    combined = batch_pieces.select(*schema.fieldNames())
+    if earlier:
+        previous = spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={earlier[-1]}"))
+        combined = previous.unionByName(combined)
+    sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
+    combined.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(os.path.join(totals_root, f"v={epoch_id}"))
+
+
+def latest_totals(spark: SparkSession, totals_root: str, schema: T.StructType) -> DataFrame:
+    versions = _versions(spark, totals_root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={versions[-1]}"))
+
+
 # ---- de-duplication ---------------------------------------------------------
 
 
@@ -152,7 +188,10 @@ class StreamingDailyWeather:
             aggs = []
             for m in MONTH_FILL_MEASURES:
                 aggs += [F.sum(m).alias(_sum(m)), F.count(m).alias(_cnt(m))]
-            ok.groupBy("month").agg(*aggs).write.mode("overwrite").parquet(os.path.join(fill_dir, f"epoch={epoch_id}"))
+            pieces_path = os.path.join(fill_dir, f"epoch={epoch_id}")
+            ok.groupBy("month").agg(*aggs).write.mode("overwrite").parquet(pieces_path)
+            pieces = self.spark.read.schema(FILL_PIECES_SCHEMA).parquet(pieces_path)
+            fold_totals(pieces, self._p("fill_totals"), epoch_id, ["month"], FILL_PIECES_SCHEMA)
 
         _run(stream.writeStream.foreachBatch(per_batch), self._p("checkpoints", "fill"))
 
@@ -166,20 +205,20 @@ class StreamingDailyWeather:
             aggs = [F.count(F.lit(1)).alias("_n")]
             for m in MEASURES:
                 aggs += [F.sum(m).alias(_sum(m)), F.count(m).alias(_cnt(m))]
-            batch.groupBy("local_date").agg(*aggs).write.mode("overwrite").parquet(
-                os.path.join(pieces_dir, f"epoch={epoch_id}")
-            )
+            pieces_path = os.path.join(pieces_dir, f"epoch={epoch_id}")
+            batch.groupBy("local_date").agg(*aggs).write.mode("overwrite").parquet(pieces_path)
+            pieces = self.spark.read.schema(DAY_PIECES_SCHEMA).parquet(pieces_path)
+            fold_totals(pieces, self._p("day_totals"), epoch_id, ["local_date"], DAY_PIECES_SCHEMA)
             self.refresh()
 
         _run(distinct.writeStream.foreachBatch(per_batch), self._p("checkpoints", "days"))
 
     def daily(self) -> DataFrame:
         """The daily table computed from the pieces seen so far."""
-        days = _read_epochs(self.spark, self._p("day_pieces"), DAY_PIECES_SCHEMA)
-        fills = _read_epochs(self.spark, self._p("fill_pieces"), FILL_PIECES_SCHEMA)
-        day_sums = days.groupBy("local_date").agg(*[F.sum(c).alias(c) for c in DAY_PIECES_SCHEMA.fieldNames()[1:]])
-        fill_means = fills.groupBy("month").agg(
-            *[(F.sum(_sum(m)) / F.sum(_cnt(m))).alias(f"_f_{m}") for m in MONTH_FILL_MEASURES]
+        day_sums = latest_totals(self.spark, self._p("day_totals"), DAY_PIECES_SCHEMA)
+        fills = latest_totals(self.spark, self._p("fill_totals"), FILL_PIECES_SCHEMA)
+        fill_means = fills.select(
+            "month", *[(F.col(_sum(m)) / F.col(_cnt(m))).alias(f"_f_{m}") for m in MONTH_FILL_MEASURES]
         )
         # At most twelve months of fill values.
         joined = day_sums.withColumn("month", F.month("local_date")).join(F.broadcast(fill_means), "month", "left")
