@@ -34,7 +34,7 @@ from skyledger.operators.quality import (
     weather_rules,
 )
 from skyledger.operators.rollups import daily_table, monthly_table
-from skyledger.plans.observations import GLOBAL_MEAN_FILL, MONTH_MEAN_FILL, FillPolicy, observation_partials
+from skyledger.plans.observations import GLOBAL_MEAN_FILL, MONTH_MEAN_FILL, FillPolicy
 from skyledger.plans.weather_tables import WeatherTables
 from skyledger.session import work_root
 from skyledger.sources import sinks
