@@ -43,12 +43,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, set up when a local session lacks one."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
+    root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs that write data")
-        root = tempfile.mkdtemp(prefix="skyledger-")
-    sc.setCheckpointDir(root)
+        configured = spark.conf.get(CHECKPOINT_KEY, None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs that write data")
+            configured = tempfile.mkdtemp(prefix="skyledger-")
+        # Spark adds a folder of its own under the given one; that folder is the root from now on.
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     return root.removeprefix("file:")
 
 
