@@ -8,16 +8,9 @@ folder, so every batch takes effect exactly once. No watermark is set: rows
 arriving late by any amount still count, and the state that needs to remember
 (the de-duplication keys) lives in Spark's state store.
 
-The maintained daily table uses that every daily mean decomposes into sums.
-For a date, with n distinct rows, s present values summing to S, and a month
-fill value f, the filled mean is (S + (n - s) * f) / n, or S / s when the month
-has no value at all. So the streams keep only additive pieces: per-date
-(n, s, S) of de-duplicated rows, and per-month sums and counts of all readable
-rows for the fill values. Each batch folds its pieces into versioned running
-totals (one row per date, one per month), and the table is recomputed from the
-latest totals, so a refresh never rereads earlier batches. The decomposition
-fills after de-duplicating, which differs from filling first only when a row
-with a gap equals another row whose value is exactly the month's mean.
+The maintained daily table keeps only additive totals (see
+`skyledger.operators.totals`): each micro-batch folds its pieces into versioned
+running totals and the small daily table is recomputed from the latest ones.
 """
 
 from __future__ import annotations
@@ -30,7 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.timestamps import STATUS_OK, STATUS_UNPARSEABLE
-from skyledger.functions.weather import MEASURES, MONTH_FILL_MEASURES, avg_name, outside_band, wind_strength
+from skyledger.functions.weather import outside_band
+from skyledger.operators.totals import (
+    DAY_PIECES_SCHEMA,
+    FILL_PIECES_SCHEMA,
+    daily_from_totals,
+    day_pieces,
+    fill_pieces,
+    fold_totals,
+    latest_totals,
+)
 from skyledger.plans.observations import PARSE_COLUMNS, parse_observations
 from skyledger.sources import sinks
 from skyledger.sources.deliveries import decode_deliveries, observation_rows, quarantine
@@ -62,41 +64,6 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers of the `v=<n>` folders under `path`."""
-    if not sinks.path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-
-
-def fold_totals(batch_pieces: DataFrame, totals_root: str, epoch_id: int, keys: Sequence[str],
-                schema: T.StructType) -> None:
-    """Write running totals for `epoch_id`: the totals of the latest earlier epoch plus this batch's pieces.
-
-    Each version is built from the one before it, never from itself, so a re-run
-    of an epoch writes the same version again.
-    """
-    spark = batch_pieces.sparkSession
-    earlier = [v for v in _versions(spark, totals_root) if v < epoch_id]
-    combined = batch_pieces.select(*schema.fieldNames())
-    if earlier:
-        previous = spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={earlier[-1]}"))
-        combined = previous.unionByName(combined)
-    sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]
-    combined.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(os.path.join(totals_root, f"v={epoch_id}"))
-
-
-def latest_totals(spark: SparkSession, totals_root: str, schema: T.StructType) -> DataFrame:
-    versions = _versions(spark, totals_root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={versions[-1]}"))
-
-
 # ---- de-duplication ---------------------------------------------------------
 
 
@@ -137,28 +104,6 @@ def station_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---- maintained daily table and outlier alerts ------------------------------
 
 
-def _sum(m: str) -> str:
-    return f"_s_{m}"
-
-
-def _cnt(m: str) -> str:
-    return f"_c_{m}"
-
-
-DAY_PIECES_SCHEMA = T.StructType(
-    [T.StructField("local_date", T.DateType()), T.StructField("_n", T.LongType())]
-    + [f for m in MEASURES for f in (T.StructField(_sum(m), T.DoubleType()), T.StructField(_cnt(m), T.LongType()))]
-)
-FILL_PIECES_SCHEMA = T.StructType(
-    [T.StructField("month", T.IntegerType())]
-    + [
-        f
-        for m in MONTH_FILL_MEASURES
-        for f in (T.StructField(_sum(m), T.DoubleType()), T.StructField(_cnt(m), T.LongType()))
-    ]
-)
-
-
 class StreamingDailyWeather:
     """The month-fill daily table and its seasonal-outlier alerts, kept current from a reading stream."""
 
@@ -185,11 +130,8 @@ class StreamingDailyWeather:
                 os.path.join(quarantine_dir, f"epoch={epoch_id}")
             )
             ok = parsed.where(F.col("status") == STATUS_OK)
-            aggs = []
-            for m in MONTH_FILL_MEASURES:
-                aggs += [F.sum(m).alias(_sum(m)), F.count(m).alias(_cnt(m))]
             pieces_path = os.path.join(fill_dir, f"epoch={epoch_id}")
-            ok.groupBy("month").agg(*aggs).write.mode("overwrite").parquet(pieces_path)
+            fill_pieces(ok).write.mode("overwrite").parquet(pieces_path)
             pieces = self.spark.read.schema(FILL_PIECES_SCHEMA).parquet(pieces_path)
             fold_totals(pieces, self._p("fill_totals"), epoch_id, ["month"], FILL_PIECES_SCHEMA)
 
@@ -202,11 +144,8 @@ class StreamingDailyWeather:
         pieces_dir = self._p("day_pieces")
 
         def per_batch(batch: DataFrame, epoch_id: int) -> None:
-            aggs = [F.count(F.lit(1)).alias("_n")]
-            for m in MEASURES:
-                aggs += [F.sum(m).alias(_sum(m)), F.count(m).alias(_cnt(m))]
             pieces_path = os.path.join(pieces_dir, f"epoch={epoch_id}")
-            batch.groupBy("local_date").agg(*aggs).write.mode("overwrite").parquet(pieces_path)
+            day_pieces(batch).write.mode("overwrite").parquet(pieces_path)
             pieces = self.spark.read.schema(DAY_PIECES_SCHEMA).parquet(pieces_path)
             fold_totals(pieces, self._p("day_totals"), epoch_id, ["local_date"], DAY_PIECES_SCHEMA)
             self.refresh()
@@ -214,26 +153,11 @@ class StreamingDailyWeather:
         _run(distinct.writeStream.foreachBatch(per_batch), self._p("checkpoints", "days"))
 
     def daily(self) -> DataFrame:
-        """The daily table computed from the pieces seen so far."""
-        day_sums = latest_totals(self.spark, self._p("day_totals"), DAY_PIECES_SCHEMA)
-        fills = latest_totals(self.spark, self._p("fill_totals"), FILL_PIECES_SCHEMA)
-        fill_means = fills.select(
-            "month", *[(F.col(_sum(m)) / F.col(_cnt(m))).alias(f"_f_{m}") for m in MONTH_FILL_MEASURES]
+        """The daily table computed from the totals seen so far."""
+        return daily_from_totals(
+            latest_totals(self.spark, self._p("day_totals"), DAY_PIECES_SCHEMA),
+            latest_totals(self.spark, self._p("fill_totals"), FILL_PIECES_SCHEMA),
         )
-        # At most twelve months of fill values.
-        joined = day_sums.withColumn("month", F.month("local_date")).join(F.broadcast(fill_means), "month", "left")
-        cols = []
-        for m in MEASURES:
-            s, c, n = F.col(_sum(m)), F.col(_cnt(m)), F.col("_n")
-            plain = F.when(c > 0, s / c)
-            if m in MONTH_FILL_MEASURES:
-                f = F.col(f"_f_{m}")
-                mean = F.when(f.isNotNull(), (F.coalesce(s, F.lit(0.0)) + (n - c) * f) / n).otherwise(plain)
-            else:
-                mean = plain
-            cols.append(mean.alias(avg_name(m)))
-        daily = joined.select(F.col("local_date").alias("formatted_date"), *cols)
-        return daily.withColumn("wind_strength", wind_strength(F.col(avg_name("wind_speed_kmh"))))
 
     def refresh(self) -> None:
         """Rewrite the maintained daily table and the alert table (alerts no longer valid disappear)."""

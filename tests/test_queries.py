@@ -312,3 +312,23 @@ def test_jdbc_replace_keeps_one_copy(spark, sf0001):
     back = sinks.read_jdbc_table(spark, url, "DAILY_WEATHER", props)
     assert bag(back.collect()) == bag(daily.collect())
     assert bag(sinks.read_jdbc_table(spark, url, "MONTHLY_WEATHER", props).collect()) == bag(monthly.collect())
+
+
+def test_upsert_counts_repeats_across_batches_once(spark, tmp_path):
+    """A delivery repeated in a later batch, with null fields, changes nothing in the published table."""
+    import datetime as dt
+
+    # Made-up CSV file with a missing summary and a missing humidity on one line.
+    text = ("Formatted Date,Summary,Precip Type,Temperature (C),Apparent Temperature (C),Humidity,"
+            "Wind Speed (km/h),Visibility (km),Pressure (millibars)\n"
+            "2016-01-01 00:00:00.000 +0100,,snow,-2,-4,,4,8,1000\n"
+            "2016-01-01 05:00:00.000 +0100,Clear,rain,2,0,0.5,8,12,1010\n").encode()
+    schema = "delivery_id bigint, file_name string, station_code string, received_at timestamp_ntz, payload binary"
+    first = [(1, "S/2016/obs_a.csv", "S", dt.datetime(2016, 2, 1), text)]
+    both = first + [(2, "S/2016/obs_a.csv", "S", dt.datetime(2016, 3, 1), text)]
+    tables = []
+    for rows in (first, both):
+        job = deliveries.DailyUpsert(spark.createDataFrame(rows, schema), str(tmp_path / str(len(rows))), batch_size=1)
+        job.run()
+        tables.append(job.table().collect())
+    assert bag(tables[0]) == bag(tables[1])
