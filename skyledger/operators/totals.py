@@ -24,7 +24,7 @@ from skyledger.functions.weather import MEASURES, MONTH_FILL_MEASURES, avg_name,
 from skyledger.sources import sinks
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers of the `v=<n>` folders under `path`."""
     if not sinks.path_exists(spark, path):
         return []
@@ -43,7 +43,7 @@ def fold_totals(batch_pieces: DataFrame, totals_root: str, epoch_id: int, keys:
     of an epoch writes the same version again.
     """
     spark = batch_pieces.sparkSession
-    earlier = [v for v in _versions(spark, totals_root) if v < epoch_id]
+    earlier = [v for v in versions(spark, totals_root) if v < epoch_id]
     combined = batch_pieces.select(*schema.fieldNames())
     if earlier:
         previous = spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={earlier[-1]}"))
@@ -53,10 +53,10 @@ def fold_totals(batch_pieces: DataFrame, totals_root: str, epoch_id: int, keys:
 
 
 def latest_totals(spark: SparkSession, totals_root: str, schema: T.StructType) -> DataFrame:
-    versions = _versions(spark, totals_root)
-    if not versions:
+    found = versions(spark, totals_root)
+    if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={versions[-1]}"))
+    return spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={found[-1]}"))
 
 
 def _sum(m: str) -> str:

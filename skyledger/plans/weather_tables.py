@@ -12,12 +12,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.timestamps import STATUS_OK, STATUS_UNPARSEABLE
+from skyledger.functions.timestamps import STATUS_OK, STATUS_UNPARSEABLE, with_parsed_time
 from skyledger.functions.weather import (
     MEASURES,
     MONTHLY_MEASURES,
     avg_name,
+    outside_band,
 )
+from skyledger.operators.cleaning import dedupe_with_copies, fill_means
+from skyledger.operators.numbering import dense_row_ids
 from skyledger.operators.quality import seasonal_outliers as _seasonal_outliers
 from skyledger.operators.quality import validation_report as _validation_report
 from skyledger.operators.rollups import combine_means, daily_table, mode_table, monthly_table
@@ -26,6 +29,7 @@ from skyledger.plans.observations import (
     MONTH_MEAN_FILL,
     FillPolicy,
     cleaned_observations,
+    fill_input,
     observation_partials,
     parse_observations,
 )
@@ -179,8 +183,6 @@ def monthly_precip_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_weather_with_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily table with a gapless surrogate id in date order (1 for the earliest date)."""
-    from skyledger.operators.numbering import dense_row_ids
-
     daily = month_tables(spark, base_dir).daily
     return dense_row_ids(daily, "formatted_date").select("id", *DAILY_COLUMNS)
 
@@ -228,8 +230,6 @@ def station_outlier_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def outlier_count_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month of year: days in the daily table and how many are seasonal outliers."""
-    from skyledger.functions.weather import outside_band
-
     daily = month_tables(spark, base_dir).daily.withColumn("month", F.month("formatted_date"))
     return daily.groupBy("month").agg(
         F.count(F.lit(1)).alias("day_count"),
@@ -254,8 +254,6 @@ def station_wind_class_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_observed_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading's time text with its parse status, local time, date, month and offset."""
-    from skyledger.functions.timestamps import with_parsed_time
-
     raw = read_readings(spark, base_dir).select("observed_at")
     return with_parsed_time(raw)
 
@@ -268,8 +266,6 @@ def unparseable_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedupe_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable readings de-duplicated after cutting time to the local date, with copy counts."""
-    from skyledger.operators.cleaning import dedupe_with_copies
-
     t = month_tables(spark, base_dir)
     rows = t.parsed.where(F.col("status") == STATUS_OK)
     keep = [c for c in t.raw.columns if c != "observed_at"]
@@ -278,8 +274,6 @@ def dedupe_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_fill_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-of-year means of the five filled measures, over readable rows before de-duplication."""
-    from skyledger.operators.cleaning import fill_means
-
     t = month_tables(spark, base_dir)
     rows = t.parsed.where(F.col("status") == STATUS_OK)
     means = fill_means(rows, MONTH_MEAN_FILL.measures, by=["month"])
@@ -288,9 +282,6 @@ def monthly_fill_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def global_fill_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-table means of the three filled measures, counting rows without a date."""
-    from skyledger.operators.cleaning import fill_means
-    from skyledger.plans.observations import fill_input
-
     t = global_tables(spark, base_dir)
     means = fill_means(fill_input(t.parsed, GLOBAL_MEAN_FILL), GLOBAL_MEAN_FILL.measures)
     return means.select(*[F.col(f"_fill_{m}").alias(f"mean_{m}") for m in GLOBAL_MEAN_FILL.measures])
@@ -322,8 +313,6 @@ def fill_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     A gap stays empty only when its whole fill group has no present value, so
     the counts come from one aggregate per group, without joining the means back.
     """
-    from skyledger.plans.observations import fill_input
-
     t = month_tables(spark, base_dir)
 
     def impact(variant: str, policy: FillPolicy, by: list[str]) -> DataFrame:
