@@ -129,3 +129,19 @@ def test_station_fill_salted_path_matches(spark, odd):
         spark.conf.unset("skyledger.lookup.broadcastRows")
         spark.conf.unset("skyledger.lookup.rowsPerTask")
     assert bag(salted) == bag(expected)
+
+
+def test_spread_only_small_inputs(spark, odd):
+    from skyledger.sources.tables import read_table, spread
+
+    raw = read_table(spark, odd, "readings")
+    assert spread(raw, max_bytes=0) is raw
+    spread_df = spread(raw)
+    assert spread_df.rdd.getNumPartitions() >= min(raw.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    assert spread_df.count() == raw.count()
+
+
+def test_work_root_is_stable(spark):
+    from skyledger.session import work_root
+
+    assert work_root(spark) == work_root(spark)
