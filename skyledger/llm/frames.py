@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.session import work_root
 from skyledger.sources.tables import read_table
 
-# Words are maximal runs of anything but these six white-space characters.
-WORD = r"[^\x20\x09-\x0D]+"
+# Words are separated by runs of these six white-space characters.
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,5 +35,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    """The words of a text in order; none for null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
