@@ -8,6 +8,9 @@ line). Everything is a column expression over one row; nothing is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 50
 
-CLOSED = r"[.!?:;…。！？)\]\"'”’»][\x20\x09-\x0D]*$"
+WORD = r"[^\x20\x09-\x0D]+"
+CLOSING = r"[.!?:;…。！？)\]\"'”’»]"
 SYMBOL_RUN = r"[^\p{L}\p{N}\s]{2,}"
 SEPARATOR = r"(?:^|\s)[|>»›·•/]+(?=\s|$)"
 # Phrases that mark page furniture when they stand in a short line.
@@ -40,16 +44,20 @@ SHORT_LINE_CHARS = 200
 
 
 def line_failure(line: Column) -> Column:
-    """The name of the first rule that a line with text breaks, or null."""
-    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
-    navigation = F.regexp_count(line, F.lit(SEPARATOR))
-    runs = F.regexp_count(line, F.lit(SYMBOL_RUN))
-    stock = F.lower(line).rlike("|".join(PHRASES)) & (F.length(line) <= SHORT_LINE_CHARS)
+    """The name of the first rule that a line with text breaks, or null; the cheap rules come first."""
+    last = F.right(F.rtrim(F.translate(line, "\t\r", "  ")), F.lit(1))
+    lower = F.lower(line)
+    stock = reduce(or_, [lower.contains(phrase) for phrase in PHRASES])
+
+    def by_counts(words: Column) -> Column:
+        return F.when(5 * F.regexp_count(line, F.lit(SEPARATOR)) >= words, F.lit("navigation")).when(
+            4 * F.regexp_count(line, F.lit(SYMBOL_RUN)) >= words, F.lit("symbols")
+        )
+
     return (
-        F.when((navigation >= 2) & (5 * navigation >= words), F.lit("navigation"))
-        .when((4 * runs >= words) & (runs >= 2), F.lit("symbols"))
-        .when(~line.rlike(CLOSED), F.lit("unfinished"))
-        .when(stock, F.lit("boilerplate"))
+        F.when(~last.rlike(CLOSING), F.lit("unfinished"))
+        .when((F.length(line) <= SHORT_LINE_CHARS) & stock, F.lit("boilerplate"))
+        .otherwise(let(F.regexp_count(line, F.lit(WORD)), by_counts))
     )
 
 
@@ -62,24 +70,29 @@ def clean_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in three-word windows that occur at least twice in the text.
 
-    Windows are sorted by their hash, so equal ones become neighbours. A marked
-    window then counts the words up to the next marked one, three at most.
+    A window's position takes the low bits of its 64-bit hash, so one sort of whole
+    numbers brings equal windows together. A marked window then counts the words up
+    to the next marked one, three at most.
     """
 
-    def marked(sorted_windows: Column) -> Column:
-        hash_at = lambda k: F.get(sorted_windows, k)["h"]
-        twice = F.filter(sorted_windows, lambda w, k: hash_at(k - 1).eqNullSafe(w["h"]) | hash_at(k + 1).eqNullSafe(w["h"]))
-        return F.sort_array(F.transform(twice, lambda w: w["i"]))
+    def marked(ordered: Column, low: Column) -> Column:
+        equal = lambda window, k: F.get(ordered, k).bitwiseXOR(window).between(F.lit(0), low)
+        twice = F.filter(ordered, lambda window, k: equal(window, k - 1) | equal(window, k + 1))
+        return F.sort_array(F.transform(twice, lambda window: window.bitwiseAND(low)))
 
     def covered(starts: Column) -> Column:
         gaps = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
-        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
+        return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(3)]).alias("h"), i.alias("i")),
-    )
-    return F.when(F.size(words) < 4, F.lit(0)).otherwise(let(let(F.sort_array(windows), marked), covered))
+    def windows(low: Column) -> Column:
+        placed = F.transform(
+            F.sequence(F.lit(0).cast("long"), F.size(words) - F.lit(3).cast("long")),
+            lambda i: F.xxhash64(*[F.get(words, (i + k).cast("int")) for k in range(3)]).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i),
+        )
+        return let(F.sort_array(placed), lambda ordered: marked(ordered, low))
+
+    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.ceil(F.log2(F.size(words))).cast("int")) - 1
+    return F.when(F.size(words) < 4, F.lit(0)).otherwise(let(let(low, windows), covered))
 
 
 def judge_documents(docs: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT) -> DataFrame:
