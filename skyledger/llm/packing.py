@@ -53,7 +53,7 @@ def encode(text: bytes, path: str) -> bytes:
         if len(known) > CACHED_WORDS:
             known.clear()
             missing = set(words)
-        new = list({stem for word in missing if (stem := _stem(word)) not in known} | ({b".", b","} - known.keys()))
+        new = [word for word in {b".", b",", *map(_stem, missing)} if word not in known]
         found = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
         known.update((word, known[word[:-1]] + known[word[-1:]]) for word in missing if word not in known)
