@@ -16,7 +16,7 @@ probability of 0.00002, and one at 80 % with less than a millionth.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from operator import add
 
@@ -87,11 +87,11 @@ def _plausible(percent: int) -> Column:
     """Whether rows x and y can be similar: by the bound that set sizes give, then by their long signatures.
 
     Half of the bits agree by chance. With 2,048 bits the estimate at the threshold
-    has a standard deviation of 0.015; the limit lies 0.08 lower.
+    has a standard deviation of 0.015; the limit lies 0.07 lower.
     """
     sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
     unequal = [F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(FINE_BITS // 64)]
-    return sizes & (reduce(add, unequal) <= FINE_BITS * (108 - percent) // 200)
+    return sizes & (reduce(add, unequal) <= FINE_BITS * (107 - percent) // 200)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -102,6 +102,32 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
 
 
+def similar_links(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) that join all similar texts which share a band key into the right components.
+
+    `members` holds (id, key), one row per text and band; `fetch` turns a table of
+    ids into (id, text), text being its UTF-8 bytes.
+    """
+    shared = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
+    met = stored(members.join(shared.select("key", "hub"), "key"))
+    texts = stored(fetch(met.select("id").distinct()))
+    pairs = stored(met.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
+    links = stored(_confirm(pairs, texts, percent))
+
+    placed = met.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
+    apart = stored(placed.join(split.select("key"), "key", "left_semi"))
+    fine = texts.join(apart.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_signatures, "id long, n long, bits array<long>")
+    apart = stored(apart.join(fine, "id").join(apart.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
+    first_shared = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+    rest = apart.alias("x").join(
+        apart.alias("y"),
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _plausible(percent) & first_shared,
+    )
+    rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+    return links.union(_confirm(rest.join(pairs, ["a", "b"], "left_anti"), texts, percent))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text).
 
@@ -123,25 +149,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, bands: int =
 
     members = linkable.join(classes.select("digest", F.col("id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     members = members.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    met = stored(members.join(shared.select("key", "hub"), "key"))
-    texts = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts = stored(texts.select(F.col("doc_id").alias("id"), "text"))
-    pairs = stored(met.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
-    links = stored(_confirm(pairs, texts, percent))
 
-    placed = met.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
-    apart = stored(placed.join(split.select("key"), "key", "left_semi"))
-    fine = texts.join(apart.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_signatures, "id long, n long, bits array<long>")
-    apart = stored(apart.join(fine, "id"))
-    rest = apart.alias("x").join(
-        apart.alias("y"),
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _plausible(percent),
-    )
-    rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    links = links.union(_confirm(rest.join(pairs, ["a", "b"], "left_anti"), texts, percent))
+    def fetch(ids: DataFrame) -> DataFrame:
+        return docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
 
+    links = similar_links(members, fetch, percent)
     groups = connected_components(links.union(copies))
     out = sketch.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     out = out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
