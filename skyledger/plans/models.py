@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timestamps import STATUS_OK
+from skyledger.functions.weather import MISSING_TOKENS, token_to_null
 from skyledger.plans.weather_tables import month_tables
 
 PRECIP_FEATURES = ("temperature_c", "humidity", "pressure_millibars")
@@ -54,11 +55,12 @@ def fill_precip_type(readings_parsed: DataFrame, seed: int = 7) -> DataFrame:
     model = precip_model_pipeline().fit(train)
     scored = model.transform(rows.withColumn("precip_label", F.coalesce("precip_label", F.lit("rain"))))
     predicted = F.when(F.col("prediction") == 0.0, F.lit(PRECIP_CLASSES[0])).otherwise(F.lit(PRECIP_CLASSES[1]))
-    raw_label = precip_label(F.col("precip_type"))
+    text = token_to_null(F.col("precip_type"), MISSING_TOKENS)
+    observed = F.coalesce(precip_label(F.col("precip_type")), text)
     return scored.select(
         *readings_parsed.columns,
-        F.coalesce(raw_label, predicted).alias("precip_type_filled"),
-        F.when(raw_label.isNotNull(), F.lit("observed")).otherwise(F.lit("predicted")).alias("precip_source"),
+        F.coalesce(observed, predicted).alias("precip_type_filled"),
+        F.when(observed.isNotNull(), F.lit("observed")).otherwise(F.lit("predicted")).alias("precip_source"),
     )
 
 

@@ -8,14 +8,15 @@ touched. The cleaned observations are aggregated once into partials, which
 are written to the run folder; both rollups read them back, so the raw data
 is scanned and de-duplicated once per run.
 
-Publishing replaces each table in one overwrite. Plain Parquet catalog tables
-have no multi-table commit, so a failure between the two replacements can leave
-the daily table new and the monthly table old; a rerun repairs it.
+Publishing points both catalog tables at the audited files, after both are
+complete. Nothing is written then, so a failed write leaves the old tables as
+they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 import warnings
@@ -41,6 +42,8 @@ from skyledger.session import work_root
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_readings, read_table
 
+logger = logging.getLogger(__name__)
+
 DAILY_SCHEMA = T.StructType(
     [T.StructField("formatted_date", T.DateType())]
     + [T.StructField(avg_name(m), T.DoubleType()) for m in MEASURES]
@@ -89,6 +92,7 @@ class StagedTables:
     daily: DataFrame
     monthly: DataFrame
     quarantined_rows: int
+    folder: str
 
 
 def stage_tables(tables: WeatherTables, run_dir: str) -> StagedTables:
@@ -109,18 +113,15 @@ def stage_tables(tables: WeatherTables, run_dir: str) -> StagedTables:
         spark.read.parquet(os.path.join(run_dir, "daily_weather")),
         spark.read.parquet(os.path.join(run_dir, "monthly_weather")),
         quarantined,
+        run_dir,
     )
 
 
 def publish(spark: SparkSession, staged: StagedTables, database: str, warehouse: str) -> None:
-    """Create both tables if absent, then replace each in full from the staged data."""
+    """Show the staged data in both tables; they are created if absent."""
     sinks.ensure_database(spark, database, warehouse)
-    for name, schema, df in (
-        ("daily_weather", DAILY_SCHEMA, staged.daily),
-        ("monthly_weather", MONTHLY_SCHEMA, staged.monthly),
-    ):
-        sinks.ensure_table(spark, f"{database}.{name}", schema)
-        sinks.replace_table(spark, f"{database}.{name}", df)
+    for name, schema in (("daily_weather", DAILY_SCHEMA), ("monthly_weather", MONTHLY_SCHEMA)):
+        sinks.point_table(spark, f"{database}.{name}", schema, os.path.join(staged.folder, name))
 
 
 def run_refresh(
@@ -136,7 +137,7 @@ def run_refresh(
     """One full run over raw observation rows; output lives under `root`.
 
     Raises ValidationError when a blocking rule fails (and, with the fail
-    policy, when seasonal outliers exist); nothing is published then.
+    policy, when seasonal outliers or unreadable times exist); nothing is published then.
     """
     spark = raw.sparkSession
     run_date = run_date or dt.date.today()
@@ -155,6 +156,9 @@ def run_refresh(
     if failed is not None:
         result.failure = f"{failed['table_name']}.{failed['column_name']} {failed['rule']}: {failed['violations']}"
         raise ValidationError(result.failure, result)
+    if staged.quarantined_rows and outlier_policy == FAIL:
+        result.failure = f"observed_at: {staged.quarantined_rows} rows with an unreadable time"
+        raise ValidationError(result.failure, result)
     if outlier_rows and outlier_policy == FAIL:
         sample = [str(r["formatted_date"]) for r in outliers.orderBy("formatted_date").limit(sample_size).collect()]
         result.failure = f"seasonal_band: {outlier_rows} days outside their month's band, e.g. {sample}"
@@ -163,6 +167,8 @@ def run_refresh(
         path = os.path.join(root, sinks.dated_name(OUTLIER_PREFIX, run_date))
         result.outliers_written = sinks.write_if_any(outliers, path)
         warnings.warn(f"{outlier_rows} seasonal outlier days saved to {path}", stacklevel=2)
+    else:
+        logger.info("no seasonal outliers")
 
     publish(spark, staged, database, os.path.join(root, "warehouse"))
     result.published = True

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as headed CSV at `path`, replacing an earlier set there."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write `df` as headed CSV at `path`, replacing an earlier set there. Spaces around text are kept."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **spaces).csv(path)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -51,19 +52,15 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
-def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Create a Parquet catalog table with `schema` if it does not exist."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet")
-
+def point_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    """Make catalog table `name` show the finished Parquet data at `path`, creating the table if it is new.
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Replace a table's contents in full with `df`, keeping its definition.
-
-    Columns are matched to the table by name before the positional insert.
+    Only metadata changes, so readers see either the old rows or the new ones.
     """
-    table_cols = spark.table(name).columns
-    df.select(*table_cols).write.insertInto(name, overwrite=True)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
 
 
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
