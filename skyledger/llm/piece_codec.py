@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -25,7 +26,8 @@ from sentencepiece import SentencePieceProcessor
 from skyledger.llm.frames import read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 600_000
+CACHED_JOINS = 1_000_000
 SPACE = "▁"
 # Up to a space: the longest stretch that pieces never cross. Spaces belong to what follows them.
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -53,7 +55,7 @@ class PieceCodec:
         for piece, k in self.ids.items():
             self.automaton.add_word(piece, (len(piece), k))
         self.automaton.make_automaton()
-        self.joins: dict[tuple[int, int], bool] = {}
+        self.joins: dict[int, bool] = {}
         self.units: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
@@ -67,10 +69,13 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _may_follow(self, left: int, right: int) -> bool:
-        allowed = self.joins.get((left, right))
+        pair = left << 32 | right
+        allowed = self.joins.get(pair)
         if allowed is None:
+            if len(self.joins) >= CACHED_JOINS:
+                self.joins.clear()
             a, b = self.pieces[left], self.pieces[right]
-            allowed = self.joins[left, right] = self._merge(a + b) == [a, b]
+            allowed = self.joins[pair] = self._merge(a + b) == [a, b]
         return allowed
 
     def _best_path(self, text: str) -> bytes:
@@ -84,13 +89,13 @@ class PieceCodec:
             if total <= score[end + 1]:
                 continue
             before = last[start]
-            if before < 0 or joins.get((before, k)) or self._may_follow(before, k):
+            if before < 0 or joins.get(before << 32 | k) or self._may_follow(before, k):
                 score[end + 1], last[end + 1] = total, k
         ids, at = [], len(text)
         while at:
             ids.append(last[at])
             at -= len(self.pieces[last[at]])
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def _encode_unit(self, unit: str) -> bytes:
         """Ids of a stretch of text, cut where no piece can lie across."""
@@ -103,7 +108,7 @@ class PieceCodec:
         for part in parts:
             if part not in self.units:
                 known = part in self.letters or len(part) > 1
-                self.units[part] = self._best_path(part) if known else np.array([self.bytes[x] for x in part.encode()], np.int32).tobytes()
+                self.units[part] = self._best_path(part) if known else array("i", [self.bytes[x] for x in part.encode()]).tobytes()
             found.append(self.units[part])
         return b"".join(found)
 
@@ -141,7 +146,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Record
 def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     codec = _codec(path)
     for batch in batches:
-        texts = [None if ids is None else codec.decode(ids) for ids in batch.column(1).to_pylist()]
+        # One row at a time: ids as Python numbers take many times the room they have in the batch.
+        texts = [codec.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(1)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 
