@@ -87,7 +87,8 @@ def test_fingerprints_follow_the_texts(docs, none):
         assert rows[i].n_chars == len(texts[i])
         assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
     assert rows[0].fingerprint == rows[20].fingerprint != rows[1].fingerprint
-    assert abs(rows[28].near_edited - 1 / 3) < 0.05 and rows[28].near_next < 0.01
+    # The next text is short, so the edited copy is little more than the first half.
+    assert abs(rows[28].near_edited - 1 / 2) < 0.05 and rows[28].near_next < 0.01
     assert fingerprints.compare_with_edits(docs).count() == docs.count()
     assert fingerprints.compare_with_edits(none).count() == 0
 
