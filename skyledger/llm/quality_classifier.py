@@ -40,6 +40,7 @@ _CLASS[list(_MARKS)] = np.arange(7, 7 + len(_MARKS))
 TEXT_FEATURES = _CLASSES * _CLASSES + 3
 SOURCE_SLOTS = 32
 LANG_SLOTS = 16
+METADATA_FEATURES = SOURCE_SLOTS + LANG_SLOTS + 2
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -56,7 +57,7 @@ def text_features(text: bytes) -> np.ndarray:
 
 def metadata_features(source: str | None, lang: str | None, n_chars: int | None) -> np.ndarray:
     """Hashed source and language, and the log length with its square."""
-    out = np.zeros(SOURCE_SLOTS + LANG_SLOTS + 2, dtype=np.float32)
+    out = np.zeros(METADATA_FEATURES, dtype=np.float32)
     out[zlib.crc32((source or "").encode()) % SOURCE_SLOTS] = 1
     out[SOURCE_SLOTS + zlib.crc32((lang or "").encode()) % LANG_SLOTS] = 1
     length = np.log1p(max(n_chars or 0, 0)) / 10
@@ -137,7 +138,7 @@ def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
     """Feature tables of a batch with the columns doc_id, text, source, lang and n_chars."""
     text = np.array([text_features(x.as_py() or b"") for x in batch.column(1)]).reshape(-1, TEXT_FEATURES)
     known = zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True)
-    return [text, np.array([metadata_features(*x) for x in known]).reshape(len(text), -1)]
+    return [text, np.array([metadata_features(*x) for x in known]).reshape(-1, METADATA_FEATURES)]
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +183,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | No
     rows = rows.where(F.col("quality").isNotNull() | _drawn("unlabelled", UNLABELLED_DOCUMENTS, docs.count()))
     found = rows.mapInArrow(_features, "doc_id long, text array<float>, metadata array<float>, quality double").toArrow().sort_by("doc_id")
     quality = found.column("quality").to_numpy()
-    views = [np.array(found.column(name).to_pylist(), np.float32).reshape(len(quality), -1) for name in ("text", "metadata")]
     labelled = ~np.isnan(quality)
     if len(set(quality[labelled])) < 2:
         return None
+    views = [np.array(found.column(name).to_pylist(), np.float32) for name in ("text", "metadata")]
     return co_train([v[labelled] for v in views], quality[labelled], [v[~labelled] for v in views])
 
 
