@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -48,12 +49,12 @@ class PieceCodec:
         self.output = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
         for k in special:
             self.output[k] = bytes([byte_ids[k]]) if k in byte_ids else b""
+        self.ranks = {piece: -self.scores[k] for piece, k in self.ids.items()}
         self.letters = {piece for piece in self.ids if len(piece) == 1}
-        # Neighbouring characters that no piece holds: the text can be cut between them.
-        self.neighbours = {piece[at : at + 2] for piece in self.ids for at in range(len(piece) - 1)}
+        self.lengths = [len(piece) for piece in self.pieces]
         self.automaton = ahocorasick.Automaton()
         for piece, k in self.ids.items():
-            self.automaton.add_word(piece, (len(piece), k))
+            self.automaton.add_word(piece, (len(piece) - 1, self.scores[k], k))
         self.automaton.make_automaton()
         self.joins: dict[int, bool] = {}
         self.units: dict[str, bytes] = {}
@@ -61,55 +62,54 @@ class PieceCodec:
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short text by repeated merges, the best-scored neighbours first."""
         parts = list(text)
-        while True:
-            merged = [(-self.scores[k], at) for at in range(len(parts) - 1) if (k := self.ids.get(parts[at] + parts[at + 1])) is not None]
-            if not merged:
-                return parts
-            at = min(merged)[1]
+        ranks = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while ranks and (best := min(ranks)) < math.inf:
+            at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = self.ranks.get(parts[at - 1] + parts[at], math.inf)
+            if at < len(ranks):
+                ranks[at] = self.ranks.get(parts[at] + parts[at + 1], math.inf)
+        return parts
 
     def _may_follow(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        allowed = self.joins.get(pair)
-        if allowed is None:
-            if len(self.joins) >= CACHED_JOINS:
-                self.joins.clear()
-            a, b = self.pieces[left], self.pieces[right]
-            allowed = self.joins[pair] = self._merge(a + b) == [a, b]
+        if len(self.joins) >= CACHED_JOINS:
+            self.joins.clear()
+        a, b = self.pieces[left], self.pieces[right]
+        allowed = self.joins[left << 32 | right] = self._merge(a + b) == [a, b]
         return allowed
 
     def _best_path(self, text: str) -> bytes:
         """Ids of a text whose characters are all pieces."""
-        score: list[float] = [0.0] + [-math.inf] * len(text)
-        last = [-1] * (len(text) + 1)
-        scores, joins = self.scores, self.joins
-        for end, (length, k) in self.automaton.iter(text):
-            start = end + 1 - length
-            total = score[start] + scores[k]
-            if total <= score[end + 1]:
-                continue
-            before = last[start]
-            if before < 0 or joins.get(before << 32 | k) or self._may_follow(before, k):
-                score[end + 1], last[end + 1] = total, k
-        ids, at = [], len(text)
-        while at:
+        score: list[float] = [-math.inf] * len(text) + [0.0]
+        last = [-1] * len(text) + [None]
+        joins = self.joins
+        # Index -1, the extra last place, stands for the start of the text.
+        for end, (back, gain, k) in self.automaton.iter(text):
+            start = end - back - 1
+            total = score[start] + gain
+            if total > score[end]:
+                before = last[start]
+                if before is not None:
+                    allowed = joins.get(before << 32 | k)
+                    if not (self._may_follow(before, k) if allowed is None else allowed):
+                        continue
+                score[end], last[end] = total, k
+        ids, at = [], len(text) - 1
+        while at >= 0:
             ids.append(last[at])
-            at -= len(self.pieces[last[at]])
+            at -= self.lengths[last[at]]
         return array("i", ids[::-1]).tobytes()
 
     def _encode_unit(self, unit: str) -> bytes:
-        """Ids of a stretch of text, cut where no piece can lie across."""
-        parts = [""]
-        for letter in unit:
-            if parts[-1] and parts[-1][-1] + letter not in self.neighbours:
-                parts.append("")
-            parts[-1] += letter
+        """Ids of a stretch of text; characters that no piece holds become their bytes."""
+        if self.letters.issuperset(unit):
+            return self._best_path(unit)
         found = []
-        for part in parts:
-            if part not in self.units:
-                known = part in self.letters or len(part) > 1
-                self.units[part] = self._best_path(part) if known else array("i", [self.bytes[x] for x in part.encode()]).tobytes()
-            found.append(self.units[part])
+        for known, letters in groupby(unit, self.letters.__contains__):
+            part = "".join(letters)
+            found.append(self._best_path(part) if known else array("i", [self.bytes[x] for x in part.encode()]).tobytes())
         return b"".join(found)
 
     def encode(self, text: str) -> np.ndarray:
