@@ -4,10 +4,12 @@
    shingle set form one class, so thousands of copies cost as much as one.
 2. Classes that share a band key meet. Each is compared with the smallest id of
    its band first, and connected components are formed from the confirmed links.
-3. Classes that share a band key but are still apart are then compared directly.
-   A long signature, made for these texts alone, removes most of the pairs before
-   the texts are fetched. So no similar pair that the bands find is left out, while
-   large groups never need all their pairs.
+3. Classes that share a band key but are still apart meet again, in each band with
+   another of its members. These rounds go on while each at least halves what is
+   apart, so loose copies of one text grow together without all their pairs.
+4. What is then still apart is compared directly. A long signature, made for these
+   texts alone, removes most of the pairs before the texts are fetched. So no similar
+   pair that the bands find is left out.
 
 With 28 bands of 4 values a pair at the threshold of 75 % is missed with a
 probability of 0.00002, and one at 80 % with less than a millionth.
@@ -16,6 +18,7 @@ probability of 0.00002, and one at 80 % with less than a millionth.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from operator import add
@@ -102,6 +105,26 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
 
 
+def _still_apart(placed: DataFrame) -> DataFrame:
+    """The rows (key, component, ...) of those keys whose members belong to more than one component."""
+    split = placed.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
+    return placed.join(split.select("key"), "key", "left_semi")
+
+
+def _pairs(x: DataFrame, y: DataFrame, wanted: Column, percent: int) -> DataFrame:
+    """Pairs (a, b), a the larger id, of plausible partners that share a key and are `wanted`."""
+    both = x.alias("x").join(y.alias("y"), (F.col("x.key") == F.col("y.key")) & wanted & _plausible(percent))
+    return both.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+
+
+def _merged(apart: DataFrame, links: DataFrame) -> DataFrame:
+    """`apart` with the components that `links` join made one."""
+    of = apart.select("id", "component").distinct()
+    joined = links.join(of.toDF("a", "p"), "a").join(of.toDF("b", "q"), "b").select(F.col("p").alias("a"), F.col("q").alias("b"))
+    roots = connected_components(joined).toDF("component", "root")
+    return apart.join(roots, "component", "left").withColumn("component", F.coalesce("root", "component")).drop("root")
+
+
 def similar_links(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) that join all similar texts which share a band key into the right components.
 
@@ -115,16 +138,23 @@ def similar_links(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], p
     links = stored(_confirm(pairs, texts, percent))
 
     placed = met.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
-    apart = stored(placed.join(split.select("key"), "key", "left_semi"))
+    apart = stored(_still_apart(placed.select("id", "key", "component")))
     fine = texts.join(apart.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_signatures, "id long, n long, bits array<long>")
     apart = stored(apart.join(fine, "id").join(apart.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
+    before, left = math.inf, apart.count()
+    while 0 < left <= before / 2:
+        # Another member of each band each time; `left` falls from round to round and so changes the choice.
+        choice = F.min_by(F.struct("id", "component", "n", "bits"), F.xxhash64("id", "key", F.lit(left)))
+        hubs = apart.groupBy("key").agg(choice.alias("hub")).select("key", "hub.*")
+        near = _pairs(apart, hubs, F.col("x.component") != F.col("y.component"), percent).distinct()
+        near = stored(near.join(pairs, ["a", "b"], "left_anti"))
+        new = stored(_confirm(near, texts, percent))
+        pairs, links = pairs.union(near), links.union(new)
+        apart = stored(_still_apart(_merged(apart, new)))
+        before, left = left, apart.count()
+
     first_shared = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
-    rest = apart.alias("x").join(
-        apart.alias("y"),
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _plausible(percent) & first_shared,
-    )
-    rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+    rest = _pairs(apart, apart, (F.col("x.component") < F.col("y.component")) & first_shared, percent)
     return links.union(_confirm(rest.join(pairs, ["a", "b"], "left_anti"), texts, percent))
 
 

@@ -65,17 +65,30 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.concatenate(found) if len(found) != 2 else found[1]
 
 
-def shingle_set(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted distinct hashes of all runs of `size` words; a shorter text is one shingle, an empty one has none."""
-    if not len(words):
-        return words
-    size = min(size, len(words))
+def line_ends(text: bytes) -> np.ndarray:
+    """For each line of a text, the number of words up to its end."""
+    raw = np.frombuffer(text, dtype=np.uint8)
+    inside = ~_SPACE[raw]
+    inside[1:] &= _SPACE[raw[:-1]]
+    breaks = np.flatnonzero(raw == 10)
+    return np.searchsorted(np.flatnonzero(inside), np.append(breaks, len(raw)))
+
+
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """One hash for each run of `size` words, in order. There must be that many words."""
     total = np.full(len(words) - size + 1, size, dtype=np.uint64)
     weight = 1
     for k in range(size):
         total += words[k : k + len(total)] * np.uint64(weight)
         weight = weight * _WORD_BASE % (1 << 64)
-    found = np.sort(mix(total))
+    return mix(total)
+
+
+def shingle_set(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct hashes of all runs of `size` words; a shorter text is one shingle, an empty one has none."""
+    if not len(words):
+        return words
+    found = np.sort(shingle_hashes(words, min(size, len(words))))
     return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
@@ -117,7 +130,16 @@ class MinMaxSketch:
             np.maximum(high, values.max(axis=0), out=high)
         return mix(np.stack([low, high], axis=1).reshape(-1))
 
+    def signatures(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One signature, as a row, for each stretch of `shingles` that begins at one of `starts`."""
+        found = np.empty((len(starts), 2 * len(self.factor)), dtype=np.uint64)
+        for k, (factor, shift) in enumerate(zip(self.factor, self.shift, strict=True)):
+            values = shingles * factor + shift
+            found[:, 2 * k] = np.minimum.reduceat(values, starts)
+            found[:, 2 * k + 1] = np.maximum.reduceat(values, starts)
+        return mix(found)
+
     def band_keys(self, signature: np.ndarray) -> np.ndarray:
-        """One signed 64-bit key per band of the signature of a non-empty set."""
-        bands = signature.reshape(self.bands, self.rows)
-        return mix((bands * self.weight).sum(axis=1, dtype=np.uint64) ^ self.band).view(np.int64)
+        """One signed 64-bit key per band of the signature of a non-empty set, or of each row of signatures."""
+        bands = signature.reshape(*signature.shape[:-1], self.bands, self.rows)
+        return mix((bands * self.weight).sum(axis=-1, dtype=np.uint64) ^ self.band).view(np.int64)
