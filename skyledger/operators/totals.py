@@ -25,13 +25,14 @@ from skyledger.sources import sinks
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers of the `v=<n>` folders under `path`."""
+    """Version numbers of the finished `v=<n>` folders under `path`; one left half-written has no success marker."""
     if not sinks.path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    folders = [status.getPath() for status in fs.listStatus(hpath)]
+    names = [folder.getName() for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))]
     return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import zipfile
 
 import pytest
 
-from skyledger.plans import refresh
+from skyledger.plans import deliveries, refresh
 from skyledger.plans.statistics import sigma_clip
 from skyledger.sources import sinks
 from skyledger.sources.deliveries import decode_deliveries, observation_rows, quarantine
@@ -85,3 +86,24 @@ def test_precipitation_text_is_kept(spark, sf0001):
     sleet = spark.createDataFrame(changed.limit(1).collect(), readings.schema).replace(["rain", "snow"], "sleet", "precip_type")
     kinds = {r.precip_type_filled for r in fill_precip_type(with_parsed_time(changed.union(sleet).fillna("sleet", "precip_type"))).collect()}
     assert "sleet" in kinds
+
+
+def test_upsert_stopped_before_the_table_update_resumes_whole(spark, tmp_path, monkeypatch):
+    # Two made-up files; the second one brings a new day.
+    texts = [f"{HEADER}\n{line()}\n", f"{HEADER}\n{line().replace('-02 14', '-03 14')}\n"]
+    rows = [(k, f"{k}.csv", "WX1", dt.datetime(2011, 8, k + 1), bytearray(text.encode())) for k, text in enumerate(texts)]
+    files = spark.createDataFrame(rows, "delivery_id long, file_name string, station_code string, received_at timestamp_ntz, payload binary")
+    deliveries.DailyUpsert(files, str(tmp_path), 1).run(max_batches=1)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "upsert_daily", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            deliveries.DailyUpsert(files, str(tmp_path), 1).run()
+    # Totals without a success marker, as a stop during their write leaves them.
+    os.remove(tmp_path / "day_totals" / "v=1" / "_SUCCESS")
+    job = deliveries.DailyUpsert(files, str(tmp_path), 1)
+    job.run()
+    assert sorted(str(r.formatted_date) for r in job.table().collect()) == ["2011-07-02", "2011-07-03"]
