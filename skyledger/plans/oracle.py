@@ -48,7 +48,7 @@ def cleaned_sql(source: str = "readings", policy: str = "month", by_station: boo
 
 
 def daily_sql(cleaned: str, by_station: bool = False) -> str:
-    sql = _sql("daily_weather.sql").replace("{cleaned}", cleaned)
+    sql = _sql("daily_weather.sql").replace("{cleaned}", cleaned).replace("{wind_strength}", _sql("wind_strength.sql"))
     return sql.replace("{key_select}", "station_code, " if by_station else "")
 
 
@@ -250,4 +250,15 @@ def oracle_queries() -> dict[str, str]:
         for m in MEASURES
     )
     q["variant_daily_diff"] = diff_rows
+    q["station_gap_report"] = _sql("station_gaps.sql").replace("{parsed}", parsed)
+    means = ", ".join(f"avg(avg_{m}) AS avg_{m}" for m in MEASURES)
+    regions = (
+        f"SELECT region_name, formatted_date, {means}, count(*) AS station_count FROM ({station_daily}) d "
+        "JOIN stations s ON s.station_code = d.station_code WHERE region_name IS NOT NULL GROUP BY ALL"
+    )
+    q["daily_weather_by_region"] = (
+        f"SELECT region_name, {DAILY_COLUMNS.removesuffix('wind_strength')}{_sql('wind_strength.sql')} AS wind_strength, "
+        f"station_count FROM ({regions})"
+    )
+    q["monthly_temperature_anomalies"] = _sql("temperature_anomalies.sql").replace("{deduped}", q["dedupe_readings"])
     return q
