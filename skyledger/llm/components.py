@@ -28,9 +28,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(lowest.select("a", F.col("m").alias("b"))).where("a <> b")
 
 
-def _state(links: DataFrame) -> tuple:
-    """Count and order-free digest of a set of links, to see whether a round changed anything."""
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node, or only links to larger ones.
+
+    One small aggregate, where another round that changes nothing would cost several shuffles.
+    """
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    nodes = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.agg(F.count_if(F.col("down") + F.col("up") > 1)).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,13 +44,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Repeated links, links from a node to itself and links with a null end add
     nothing. An empty input gives an empty result.
     """
-    links = stored(links.select("a", "b").where("a <> b").distinct())
-    state = _state(links)
-    while state[0]:
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.distinct())
+    while not _all_stars(links):
         links = stored(_small_star(_large_star(links).distinct()).distinct())
-        previous, state = state, _state(links)
-        if state == previous:
-            break
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )
