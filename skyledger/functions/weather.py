@@ -110,11 +110,6 @@ def avg_name(measure: str) -> str:
     return f"avg_{measure}"
 
 
-def is_missing_token(col: Column, tokens=MISSING_TOKENS) -> Column:
-    """True when a text value is null or exactly one of the missing-value tokens."""
-    return col.isNull() | col.isin(*tokens)
-
-
 def token_to_null(col: Column, tokens=MISSING_TOKENS) -> Column:
     """The text, or null when it is a missing-value token."""
     return F.when(~col.isin(*tokens), col)

@@ -16,33 +16,14 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-SPREAD_MAX_BYTES = 1 << 30
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores over all cores.
 
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a scan reads, asked of their file system."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in df.inputFiles():
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        total += hpath.getFileSystem(conf).getFileStatus(hpath).getLen()
-    return total
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan that has fewer input splits than the cluster has cores over all cores.
-
-    Parquet splits at row-group granularity, so a small data set may give only
-    one or two tasks for CPU-heavy parsing. Only inputs up to `max_bytes` are
-    repartitioned, where the shuffle is cheap; large data sets have many splits
-    and are returned as they are.
+    Parquet splits at row-group granularity, so a data set may give only one or
+    two tasks for CPU-heavy parsing. Scans with enough splits are returned as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or input_bytes(df) > max_bytes:
-        return df
-    return df.repartition(cores)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -131,14 +131,15 @@ def test_station_fill_salted_path_matches(spark, odd):
     assert bag(salted) == bag(expected)
 
 
-def test_spread_only_small_inputs(spark, odd):
+def test_spread_only_scans_with_few_splits(spark, odd):
     from skyledger.sources.tables import read_table, spread
 
-    raw = read_table(spark, odd, "readings")
-    assert spread(raw, max_bytes=0) is raw
+    cores = spark.sparkContext.defaultParallelism
+    raw = read_table(spark, odd, "readings").coalesce(1)
     spread_df = spread(raw)
-    assert spread_df.rdd.getNumPartitions() >= min(raw.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    assert spread_df.rdd.getNumPartitions() == cores
     assert spread_df.count() == raw.count()
+    assert spread(spread_df) is spread_df
 
 
 def test_work_root_is_stable(spark):
