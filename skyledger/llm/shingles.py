@@ -65,6 +65,14 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.concatenate(found) if len(found) != 2 else found[1]
 
 
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text begins and ends, in bytes."""
+    inside = np.zeros(len(text) + 2, dtype=np.int8)
+    inside[1:-1] = ~_SPACE[np.frombuffer(text, dtype=np.uint8)]
+    edges = np.flatnonzero(np.diff(inside))
+    return edges[::2], edges[1::2]
+
+
 def line_ends(text: bytes) -> np.ndarray:
     """For each line of a text, the number of words up to its end."""
     raw = np.frombuffer(text, dtype=np.uint8)

@@ -217,6 +217,15 @@ def test_repeated_paragraphs_stay_once(spark, docs, none):
     assert repeated_paragraphs.remove_repeated_paragraphs(none).count() == 0
 
 
+def test_passages_inside_longer_lines_stay_once(spark):
+    passage = " ".join(prose(60, 55).split())
+    a, b, c, d, e, f = (" ".join(prose(seed, 70).split()) for seed in range(61, 67))
+    rows = [(1, f"{a} {passage} {b}"), (2, f"First.\n{c} {passage} {d}\nLast."), (3, f"{d[:50]}\n{passage} {passage}"), (4, f"{passage} {e}"), (4, f"{passage} {f}")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.text, *r.removed) for r in repeated_paragraphs.remove_repeated_paragraphs(frame).collect()}
+    assert found == {(1, rows[0][1]), (2, f"First.\n{c} {d}\nLast.", 1), (3, d[:50], 1), (4, e, 0), (4, f, 0)}
+
+
 def test_piece_codec_equals_the_library(docs, none):
     path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
