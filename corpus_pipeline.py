@@ -51,7 +51,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without paragraphs that stand elsewhere too; those with nothing left go, n_chars follows the text."""
-    cleaned = remove_repeated_paragraphs(docs).where("trim(text) <> '' or size(removed) = 0")
+    cleaned = remove_repeated_paragraphs(docs).where(F.col("text").rlike(r"\S") | (F.size("removed") == 0))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

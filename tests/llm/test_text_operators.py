@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyledger.llm import fingerprints, language, licenses, near_duplicates, packing, piece_codec, quality_classifier, quality_rules
 from skyledger.llm import repeated_paragraphs, sharding
 from skyledger.llm.components import connected_components
@@ -226,6 +227,24 @@ def test_passages_inside_longer_lines_stay_once(spark):
     assert found == {(1, rows[0][1]), (2, f"First.\n{c} {d}\nLast.", 1), (3, d[:50], 1), (4, e, 0), (4, f, 0)}
 
 
+def test_copied_pages_of_short_lines_stay_once(spark, docs):
+    page = prose(70, 120)
+    other = page.replace("\n", " ")
+    rows = [(1, f"Top.\n{page}\nEnd."), (2, f"{page}\nMore."), (3, f"Wrapped otherwise:\n{other}"), (4, prose(71, 120)), (5, "same " * 100)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed) for r in repeated_paragraphs.remove_repeated_paragraphs(frame).collect()}
+    assert found == {1: (rows[0][1], []), 2: ("More.", list(range(10))), 3: ("Wrapped otherwise:", [1]), 4: (rows[3][1], []), 5: (" ".join(["same"] * 20), [0])}
+    left = {r.doc_id: r.text for r in repeated_paragraphs.remove_repeated_paragraphs(docs).collect()}
+    assert left[20] == "" and left[0] == prose(0, 120)
+
+
+def test_a_copied_page_with_blank_lines_goes_from_the_corpus(spark):
+    page = prose(80, 60)
+    rows = [(1, page, 0), (2, page.replace("\n", "\n\n"), 0)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.drop_repeated_paragraphs(spark, frame, "").collect()] == [1]
+
+
 def test_piece_codec_equals_the_library(docs, none):
     path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
