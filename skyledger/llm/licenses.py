@@ -1,21 +1,25 @@
-"""License notices found by comparing normalised text with templates.
+"""License notices found by comparing stretches of normalised text with templates.
 
-The measure is the Dice coefficient over distinct word bigrams. A template is only
-compared with texts whose number of bigrams can reach the threshold. Bigrams of the
-documents meet a broadcast table of template bigrams, whose size is fixed by the
-list below, so only matching lines are ever shuffled.
+The measure is the Dice coefficient over word bigrams. A stretch may begin and end
+anywhere, inside a line or over many. To reach the threshold it must share a certain
+number of bigrams with the template, so it has at least one of any selection that
+leaves out fewer than that. Documents without such a telling bigram are passed over.
+Bigrams of the others meet a broadcast table of template bigrams, whose size is fixed
+by the list below, so only matching places are ever shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import let, read_documents
 
 PERCENT = 75
 
-# Notices by SPDX identifier. Each is the usual one-line statement, or the paragraph that grants the license.
+# The usual one-line statements by SPDX identifier.
 NOTICES = {
     "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -33,65 +37,156 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
-GRANTS = {
-    "Apache-2.0": (
+_GNU_GRANT = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_GNU_HEAD = (
+    "GNU {} Version {} Copyright (C) {} Free Software Foundation, Inc. Everyone is permitted to copy and distribute "
+    "verbatim copies of this license document, but changing it is not allowed."
+)
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+# Paragraphs that grant a license, and for long licenses the beginning of the full text.
+GRANTS = [
+    ("AGPL-3.0", _GNU_GRANT.format("Affero General Public License", 3)),
+    ("AGPL-3.0", _GNU_HEAD.format("Affero General Public License", "3, 19 November 2007", 2007)),
+    (
+        "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at"
+        "compliance with the License. You may obtain a copy of the License at",
+    ),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("BSD-2-Clause", _BSD_TERMS + "This software is provided by the copyright holders and contributors as is"),
+    (
+        "BSD-3-Clause",
+        _BSD_TERMS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+        "or promote products derived from this software without specific prior written permission.",
     ),
-    "ISC": (
+    ("GPL-2.0", _GNU_GRANT.format("General Public License", 2)),
+    ("GPL-2.0", _GNU_HEAD.format("General Public License", "2, June 1991", "1989, 1991")),
+    ("GPL-3.0", _GNU_GRANT.format("General Public License", 3)),
+    ("GPL-3.0", _GNU_HEAD.format("General Public License", "3, 29 June 2007", 2007)),
+    (
+        "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "MIT": (
+    ("LGPL-3.0", _GNU_GRANT.format("Lesser General Public License", 3)),
+    ("LGPL-3.0", _GNU_HEAD.format("Lesser General Public License", "3, 29 June 2007", 2007)),
+    (
+        "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
-        "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+        "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
-}
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."),
+]
+
+
+def words_in(text: Column) -> Column:
+    """The words of a text in lower case and without punctuation."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
 
 
 def bigrams(text: Column) -> Column:
-    """Distinct hashes of the neighbouring word pairs of a text, in lower case and without punctuation."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = lambda w: F.transform(F.slice(w, 2, F.size(w)), lambda word, k: F.xxhash64(F.get(w, k), word))
-    return F.array_distinct(let(words, pairs))
+    """Hashes of the neighbouring word pairs of a text, in order."""
+    return let(words_in(text), lambda w: F.transform(F.slice(w, 2, F.size(w)), lambda word, k: F.xxhash64(F.get(w, k), word)))
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
     """(license, template, template_size, bigram) for each template."""
     rows = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(templates)], "template int, license string, text string")
-    rows = rows.select("template", "license", bigrams(F.col("text")).alias("bigrams"))
+    rows = rows.select("template", "license", F.array_distinct(bigrams(F.col("text"))).alias("bigrams"))
     return rows.select("template", "license", F.size("bigrams").alias("template_size"), F.explode("bigrams").alias("bigram"))
 
 
+def telling_bigrams(table: DataFrame, percent: int) -> list[int]:
+    """Bigrams of which every match has one: of each template those that the fewest other templates have."""
+    by, uses = defaultdict(list), defaultdict(int)
+    for row in table.select("template", "bigram").collect():
+        by[row.template].append(row.bigram)
+        uses[row.bigram] += 1
+    # Dice is at least percent only if this many are shared, even by a stretch that has nothing else.
+    needed = {k: -(-len(found) * percent // (200 - percent)) for k, found in by.items()}
+    return sorted({x for k, found in by.items() for x in sorted(found, key=uses.get)[: len(found) - needed[k] + 1]})
+
+
+def _best_stretches(hits: Column, size: Column, percent: int) -> Column:
+    """For each place where a match can begin, (score, start, end, line) of the best stretch from there.
+
+    `hits` are the places of the template's bigrams in order, each with the place
+    before it that has the same one. Repeated bigrams of the template count once.
+    """
+    needed = F.ceil(size * percent / (200 - percent)).cast("int")
+    longest = F.floor(size * (200 - percent) / percent).cast("int")
+    none = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("end"))
+
+    def best(start: Column, k: Column) -> Column:
+        def longer(so_far: Column, hit: Column) -> Column:
+            new = F.when(hit["before"] < start["place"], 1).otherwise(0)
+            both, again = so_far["both"] + new, so_far["again"] + 1 - new
+            score = 2.0 * both / (hit["place"] - start["place"] + 1 - again + size)
+            found = F.struct(score.alias("score"), (-hit["place"]).alias("end"))
+            return F.struct(both.alias("both"), again.alias("again"), F.greatest(so_far["best"], found).alias("best"))
+
+        zero = F.struct(F.lit(0).alias("both"), F.lit(0).alias("again"), none.alias("best"))
+        found = F.aggregate(F.slice(hits, k + 1, longest), zero, longer, lambda x: x["best"])
+        close = F.get(hits, k + needed - 1)["place"] - start["place"] < longest
+        return F.when(close, let(found, lambda x: F.struct(x["score"].alias("score"), start["place"].alias("start"), (-x["end"]).alias("end"), start["line"].alias("line"))))
+
+    return F.filter(F.transform(hits, best), lambda x: x["score"] * 100 >= percent)
+
+
+def _apart(matches: Column) -> Column:
+    """Of matches that overlap only the best, `matches` being sorted from the best down.
+
+    A match grows over others of its license, so that the rest of a longer notice is no match of its own.
+    """
+    crosses = lambda a, b: (a["start"] <= b["end"]) & (b["start"] <= a["end"])
+    wider = lambda y, x: y.withField("start", F.least(x["start"], y["start"])).withField("end", F.greatest(x["end"], y["end"]))
+    grow = lambda y, x: F.when(crosses(x, y) & (x["license"] == y["license"]), wider(y, x)).otherwise(y)
+    add = lambda kept, x: F.when(F.exists(kept, lambda y: crosses(x, y)), F.transform(kept, lambda y: grow(y, x))).otherwise(F.concat(kept, F.array(x)))
+    return F.aggregate(matches, F.slice(matches, 1, 0), add)
+
+
 def scan_licenses(docs: DataFrame, percent: int = PERCENT, templates: list[tuple[str, str]] | None = None) -> DataFrame:
-    """(doc_id, line, license, score) for each line that matches a template, with the best template only.
+    """(doc_id, line, license, score) for each stretch of text that matches a template, with the best template only.
 
-    line counts from 0. Of templates that match equally well, the first one named
-    wins. Null and empty texts and rows without doc_id match nothing; repeated rows
-    count once. Other columns of `docs` are ignored.
+    line is the one in which the stretch begins and counts from 0. Of templates that
+    match equally well, the first one named wins. Null and empty texts and rows
+    without doc_id match nothing; repeated rows count once. Other columns of `docs`
+    are ignored.
     """
-    templates = templates or [*NOTICES.items(), *GRANTS.items()]
-    table = template_table(docs.sparkSession, templates)
-    sizes = table.agg(F.min("template_size"), F.max("template_size")).first()
-    lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("doc_id", "line", F.explode(F.array(bigrams(F.col("text")))).alias("bigrams")).withColumn("size", F.size("bigrams"))
-    # Dice is at most 2 * smaller / (smaller + larger), which bounds the size of a possible match.
-    possible = lambda small, large: 200 * small >= percent * (small + large)
-    size = F.col("size")
-    lines = lines.where(possible(F.lit(sizes[0]), F.greatest(size, F.lit(sizes[0]))) & possible(F.least(size, F.lit(sizes[1])), F.lit(sizes[1])) | size.between(*sizes))
-    pairs = lines.select("doc_id", "line", "size", F.explode("bigrams").alias("bigram")).join(F.broadcast(table), "bigram")
-    pairs = pairs.where(possible(F.least("size", "template_size"), F.greatest("size", "template_size")))
-    keys = ["doc_id", "line", "size", "template", "license", "template_size"]
-    scored = pairs.groupBy(*keys).agg(F.count_distinct("bigram").alias("both"))
-    scored = scored.withColumn("score", 2 * F.col("both") / (F.col("size") + F.col("template_size"))).where(F.col("score") * 100 >= percent)
-    best = F.max(F.struct("score", -F.col("template"), "license"))
-    return scored.groupBy("doc_id", "line").agg(best.alias("best")).select("doc_id", "line", "best.license", "best.score")
+    table = template_table(docs.sparkSession, templates or [*NOTICES.items(), *GRANTS]).cache()
+    telling = F.lit(telling_bigrams(table, percent))
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # The explode keeps the bigrams from being computed again for the filter.
+    texts = texts.select("doc_id", "text", F.explode(F.array(bigrams(F.col("text")))).alias("bigrams"))
+    texts = texts.where(F.arrays_overlap("bigrams", telling)).dropDuplicates(["doc_id", "text"])
+
+    lines = F.flatten(F.transform(F.split("text", "\n"), lambda line, k: F.array_repeat(k, F.size(words_in(line)))))
+    places = let(lines, lambda line: F.transform("bigrams", lambda x, k: F.struct(x.alias("bigram"), k.alias("place"), F.get(line, k).alias("line"))))
+    keys = ["doc_id", "version", "template", "license", "template_size"]
+    hits = texts.select("doc_id", F.xxhash64("text").alias("version"), F.inline(places)).join(F.broadcast(table), "bigram")
+    before = F.lag("place", 1, -1).over(Window.partitionBy("doc_id", "version", "template", "bigram").orderBy("place"))
+    hits = hits.withColumn("before", before).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "before", "line"))).alias("hits"))
+
+    found = hits.select("doc_id", "version", "template", "license", F.inline(_best_stretches(F.col("hits"), F.col("template_size"), percent)))
+    match = F.struct("score", (-F.col("template")).alias("rank"), "start", "end", "line", "license")
+    best = found.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(match), asc=False).alias("matches"))
+    best = best.select("doc_id", F.inline(_apart(F.col("matches"))))
+    return best.select("doc_id", "line", "license", "score").distinct()
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(doc_id, licenses, score) for every stored document: the licenses its lines name, and the best match."""
+    """(doc_id, licenses, score) for every stored document: the licenses its text names, and the best match."""
     docs = read_documents(spark, base_dir)
     found = scan_licenses(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.max("score").alias("score"))
     out = docs.select("doc_id").join(found, "doc_id", "left")

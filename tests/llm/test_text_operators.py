@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -287,6 +288,17 @@ def test_license_lines_match_the_best_template(spark, docs, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_license_notices_inside_and_over_lines(spark):
+    grants = [*licenses.NOTICES.items(), *licenses.GRANTS]
+    wrap = lambda text: "\n".join(" * " + line for line in textwrap.wrap(text, 70))
+    texts = [f"{prose(k, 40)}\n/*\n{wrap(text)}\n */\n{prose(k + 100, 40)}" for k, (_, text) in enumerate(grants)]
+    texts += ["This project is released under the MIT License.", "Code: released under the MIT License. Texts: licensed under CC BY 4.0."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.line, r.license, r.score) for r in licenses.scan_licenses(frame).collect())
+    n = len(grants)
+    assert found == [*((k, 5, name, 1.0) for k, (name, _) in enumerate(grants)), (n, 0, "MIT", 1.0), (n + 1, 0, "CC-BY-4.0", 1.0), (n + 1, 0, "MIT", 1.0)]
+
+
 def test_checksums_are_unsigned(spark):
     frame = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert sharding.shard_documents(frame).first().text_crc32 == zlib.crc32(b"a")
