@@ -1,16 +1,15 @@
 """The scheduled job: transform, stage, validate, set outliers aside, publish.
 
-Write-audit-publish: both rollups are staged as Parquet under a run folder,
-the blocking rules are checked on the staged data, and only then are the
-published tables replaced from those same staged files, so what is published
-is exactly what was audited. A failed check raises before any table is
-touched. The cleaned observations are aggregated once into partials, which
-are written to the run folder; both rollups read them back, so the raw data
-is scanned and de-duplicated once per run.
-
-Publishing points both catalog tables at the audited files, after both are
-complete. Nothing is written then, so a failed write leaves the old tables as
-they were.
+Write-audit-publish: both rollups of a run are written beside those of earlier
+runs, the blocking rules are checked on the written data, and only then does the
+run become the one that the published tables show, so what is published is
+exactly what was audited. A failed check raises before any table changes. The
+raw rows are parsed once, into a staging folder. They are de-duplicated and
+aggregated once into partials, from which both rollups are made.
+
+Both catalog tables follow one record of released runs (see
+`skyledger.sources.sinks.PublishedTables`), so a stop at any point leaves them on
+the same run. Staging folders can be cleared once their run has ended.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ from skyledger.operators.quality import (
 from skyledger.operators.rollups import daily_table, monthly_table
 from skyledger.plans.observations import GLOBAL_MEAN_FILL, MONTH_MEAN_FILL, FillPolicy
 from skyledger.plans.weather_tables import WeatherTables
-from skyledger.session import work_root
+from skyledger.session import run_folder, work_root
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_readings, read_table
 
@@ -56,6 +55,7 @@ MONTHLY_SCHEMA = T.StructType(
 )
 OUTLIER_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("month", T.IntegerType())])
 
+TABLES = ("daily_weather", "monthly_weather")
 OUTLIER_PREFIX = "outliers_daily_weather"
 WARN = "warn"
 FAIL = "fail"
@@ -87,41 +87,32 @@ class RefreshResult:
 
 @dataclass
 class StagedTables:
-    """Rollups written under a run folder, read back from there."""
+    """Rollups of one run, written where they will be published and read back from there."""
 
     daily: DataFrame
     monthly: DataFrame
     quarantined_rows: int
-    folder: str
+    tables: sinks.PublishedTables
+    run: str
 
+    def publish(self) -> None:
+        """Show this run in both catalog tables, in one step."""
+        self.tables.release(self.run, TABLES)
 
-def stage_tables(tables: WeatherTables, run_dir: str) -> StagedTables:
-    """Write partials, quarantined rows and both rollups under `run_dir` and read the rollups back."""
-    spark = tables.raw.sparkSession
-    quarantine_dir = os.path.join(run_dir, "quarantine")
-    tables.quarantine.write.mode("overwrite").parquet(quarantine_dir)
-    quarantined = spark.read.parquet(quarantine_dir).count()
 
-    partials_dir = os.path.join(run_dir, "partials")
-    tables.partials.write.mode("overwrite").parquet(partials_dir)
+def stage_tables(tables: WeatherTables, root: str, database: str) -> StagedTables:
+    """Parse the raw rows once, then write partials, quarantined rows and both rollups of a new run."""
+    spark, run = tables.raw.sparkSession, f"run-{uuid.uuid4().hex}"
+    staging, published = os.path.join(root, "staging", run), sinks.PublishedTables(spark, root, database)
+    quarantined = tables.stage(staging)
+    partials_dir = os.path.join(staging, "partials")
+    tables.partials.write.parquet(partials_dir)
     parts = spark.read.parquet(partials_dir)
     daily = daily_table(parts, MEASURES).select(*DAILY_SCHEMA.fieldNames())
     monthly = monthly_table(parts, MONTHLY_MEASURES).select(*MONTHLY_SCHEMA.fieldNames())
-    daily.orderBy("formatted_date").write.mode("overwrite").parquet(os.path.join(run_dir, "daily_weather"))
-    monthly.orderBy("month").write.mode("overwrite").parquet(os.path.join(run_dir, "monthly_weather"))
-    return StagedTables(
-        spark.read.parquet(os.path.join(run_dir, "daily_weather")),
-        spark.read.parquet(os.path.join(run_dir, "monthly_weather")),
-        quarantined,
-        run_dir,
-    )
-
-
-def publish(spark: SparkSession, staged: StagedTables, database: str, warehouse: str) -> None:
-    """Show the staged data in both tables; they are created if absent."""
-    sinks.ensure_database(spark, database, warehouse)
-    for name, schema in (("daily_weather", DAILY_SCHEMA), ("monthly_weather", MONTHLY_SCHEMA)):
-        sinks.point_table(spark, f"{database}.{name}", schema, os.path.join(staged.folder, name))
+    daily = published.write(daily, "daily_weather", run, "formatted_date")
+    monthly = published.write(monthly, "monthly_weather", run, "month")
+    return StagedTables(daily, monthly, quarantined, published, run)
 
 
 def run_refresh(
@@ -139,10 +130,8 @@ def run_refresh(
     Raises ValidationError when a blocking rule fails (and, with the fail
     policy, when seasonal outliers or unreadable times exist); nothing is published then.
     """
-    spark = raw.sparkSession
     run_date = run_date or dt.date.today()
-    run_dir = os.path.join(root, "staging", uuid.uuid4().hex)
-    staged = stage_tables(WeatherTables(raw, policy), run_dir)
+    staged = stage_tables(WeatherTables(raw, policy), root, database)
 
     report = validation_report(staged.daily, staged.monthly).collect()
     rules = weather_rules()
@@ -170,18 +159,24 @@ def run_refresh(
     else:
         logger.info("no seasonal outliers")
 
-    publish(spark, staged, database, os.path.join(root, "warehouse"))
+    staged.publish()
     result.published = True
     return result
 
 
-def _run_summary(spark: SparkSession, base_dir: str, policy: FillPolicy, outlier_policy: str) -> DataFrame:
-    root = os.path.join(work_root(spark), "refresh", policy.name)
+def try_refresh(raw: DataFrame, root: str, **settings) -> RefreshResult:
+    """`run_refresh`, giving the result also when a check stops the publishing; `failure` then names the rule."""
     try:
-        result = run_refresh(read_readings(spark, base_dir), root, policy=policy, outlier_policy=outlier_policy,
-                             database=f"weather_{policy.name}")
+        return run_refresh(raw, root, **settings)
     except ValidationError as failure:
-        result = failure.args[1]
+        logger.warning("not published: %s", failure.args[0])
+        return failure.args[1]
+
+
+def _run_summary(spark: SparkSession, base_dir: str, policy: FillPolicy, outlier_policy: str) -> DataFrame:
+    root = os.path.join(work_root(spark), "refresh", policy.name)
+    result = try_refresh(read_readings(spark, base_dir), root, policy=policy, outlier_policy=outlier_policy,
+                         database=f"weather_{policy.name}")
     return result.summary(spark, strict=outlier_policy == FAIL)
 
 
@@ -218,9 +213,7 @@ def outlier_export(spark: SparkSession, base_dir: str, run_date: dt.date | None
 
 def _load(spark: SparkSession, base_dir: str, database: str) -> None:
     root = os.path.join(work_root(spark), "load", database)
-    run_dir = os.path.join(root, "staging", uuid.uuid4().hex)
-    staged = stage_tables(WeatherTables(read_readings(spark, base_dir)), run_dir)
-    publish(spark, staged, database, os.path.join(root, "warehouse"))
+    stage_tables(WeatherTables(read_readings(spark, base_dir)), root, database).publish()
 
 
 def table_replace_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,13 +231,22 @@ def table_scan_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {database}.monthly_weather")
 
 
+def csv_roundtrip(tables: WeatherTables, root: str) -> tuple[DataFrame, DataFrame]:
+    """Both rollups written as headed CSV under `root`, and read back by header name with the declared schemas."""
+    back = []
+    for name, table, schema in (("daily_weather", tables.daily, DAILY_SCHEMA), ("monthly_weather", tables.monthly, MONTHLY_SCHEMA)):
+        path = os.path.join(root, name)
+        sinks.write_csv(table.select(*schema.fieldNames()), path)
+        back.append(sinks.read_csv_by_header(tables.raw.sparkSession, path, schema))
+    return back[0], back[1]
+
+
 def staged_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage both rollups as headed CSV, read them back by header with the declared schemas; daily returned."""
-    root = os.path.join(work_root(spark), "staged_roundtrip", uuid.uuid4().hex)
-    tables = WeatherTables(read_readings(spark, base_dir))
-    sinks.write_csv(tables.daily.select(*DAILY_SCHEMA.fieldNames()), os.path.join(root, "daily_weather"))
-    sinks.write_csv(tables.monthly.select(*MONTHLY_SCHEMA.fieldNames()), os.path.join(root, "monthly_weather"))
-    return sinks.read_csv_by_header(spark, os.path.join(root, "daily_weather"), DAILY_SCHEMA)
+    """The daily table after a round trip through headed CSV, which the monthly table makes as well."""
+    tables = WeatherTables(read_readings(spark, base_dir), shared=True)
+    daily, monthly = csv_roundtrip(tables, run_folder(spark, "staged_roundtrip"))
+    logger.info("read back %d months", monthly.count())
+    return daily
 
 
 def write_observations_store(raw: DataFrame, path: str) -> None:

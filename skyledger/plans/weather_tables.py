@@ -7,6 +7,8 @@ module-level functions take `(spark, base_dir)`, read the stored tables under
 
 from __future__ import annotations
 
+import logging
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +35,11 @@ from skyledger.plans.observations import (
     observation_partials,
     parse_observations,
 )
-from skyledger.session import work_root
+from skyledger.session import run_folder, work_root
 from skyledger.sources.tables import read_readings
 
+logger = logging.getLogger(__name__)
+
 DAILY_COLUMNS = ["formatted_date", *[avg_name(m) for m in MEASURES], "wind_strength"]
 MONTHLY_COLUMNS = ["month", *[avg_name(m) for m in MONTHLY_MEASURES], "mode_precip_type"]
 
@@ -84,6 +88,18 @@ class WeatherTables:
             parts = parts.checkpoint()
         return parts
 
+    def stage(self, folder: str) -> int:
+        """Parse the raw rows once: write them under `folder`, from where all tables read them afterwards.
+
+        Rows with an unreadable time are also written apart; returns how many there are.
+        """
+        spark = self.raw.sparkSession
+        path, apart = os.path.join(folder, "parsed"), os.path.join(folder, "quarantine")
+        self.parsed.write.parquet(path)
+        self.parsed = spark.read.schema(self.parsed.schema).parquet(path)
+        self.quarantine.write.parquet(apart)
+        return spark.read.schema(self.parsed.schema).parquet(apart).count()
+
     @property
     def _extra(self) -> list[str]:
         return [self.station_col] if self.station_col else []
@@ -134,24 +150,38 @@ def station_tables(spark: SparkSession, base_dir: str, shared: bool = False) ->
 # ---- published tables -------------------------------------------------------
 
 
+def written_table(tables: WeatherTables, name: str, root: str) -> DataFrame:
+    """Write the `daily` or `monthly` table under `root`, in order of its key, and read it back.
+
+    Parsed rows and those with an unreadable time are written beside it.
+    """
+    quarantined = tables.stage(root)
+    if quarantined:
+        logger.warning("%d rows with an unreadable time set aside under %s", quarantined, root)
+    table, path = getattr(tables, name), os.path.join(root, name)
+    # One row per date or month: one task holds them all.
+    table.repartition(1).sortWithinPartitions(table.columns[0]).write.parquet(path)
+    return tables.raw.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def daily_weather(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily table, month-of-year mean fill, one row per local date, in date order."""
-    return month_tables(spark, base_dir).daily.orderBy("formatted_date")
+    """Daily table, month-of-year mean fill, one row per local date, written in date order."""
+    return written_table(month_tables(spark, base_dir), "daily", run_folder(spark, "daily_weather"))
 
 
 def monthly_weather(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly table, month-of-year mean fill, one row per month of year, in month order."""
-    return month_tables(spark, base_dir).monthly.orderBy("month")
+    """Monthly table, month-of-year mean fill, one row per month of year, written in month order."""
+    return written_table(month_tables(spark, base_dir), "monthly", run_folder(spark, "monthly_weather"))
 
 
 def daily_weather_global_fill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily table, whole-table mean fill."""
-    return global_tables(spark, base_dir).daily.orderBy("formatted_date")
+    """Daily table, whole-table mean fill, written in date order."""
+    return written_table(global_tables(spark, base_dir), "daily", run_folder(spark, "daily_weather_global_fill"))
 
 
 def monthly_weather_global_fill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly table, whole-table mean fill."""
-    return global_tables(spark, base_dir).monthly.orderBy("month")
+    """Monthly table, whole-table mean fill, written in month order."""
+    return written_table(global_tables(spark, base_dir), "monthly", run_folder(spark, "monthly_weather_global_fill"))
 
 
 def daily_weather_by_station(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,16 +8,24 @@ headed CSV bind columns by header name, never by position.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Quotes are doubled inside quoted text, and nothing is trimmed.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as headed CSV at `path`, replacing an earlier set there. Spaces around text are kept."""
-    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(header=True, **spaces).csv(path)
+    """Write `df` as headed CSV at `path`, replacing an earlier set there.
+
+    Text is kept as it is, with outer spaces, quotes and line breaks.
+    """
+    df.write.mode("overwrite").options(header=True, **CSV_TEXT).csv(path)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -27,7 +35,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     as text first and each declared column is selected by name and cast.
     A declared column that the header lacks is an error.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, multiLine=True, **CSV_TEXT).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: header lacks {missing}")
@@ -47,20 +55,43 @@ def write_if_any(df: DataFrame, path: str) -> bool:
     return True
 
 
-def ensure_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the catalog database for published tables if it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+class PublishedTables:
+    """Catalog tables that change together, from one run to the next.
 
-
-def point_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
-    """Make catalog table `name` show the finished Parquet data at `path`, creating the table if it is new.
-
-    Only metadata changes, so readers see either the old rows or the new ones.
+    Under `root`, `tables/<name>/run=<id>/` holds each run's finished rows and `runs/` the
+    runs that were released, in order. Each table is a view of its newest released
+    run, so one small file, which Spark's commit puts in place at once, moves all
+    tables. Runs that were never released stay unseen.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(name)
+
+    def __init__(self, spark: SparkSession, root: str, database: str):
+        self.spark, self.root, self.database = spark, root, database
+
+    def write(self, df: DataFrame, name: str, run: str, order: str) -> DataFrame:
+        """Write the rows of one run in `order`, and read them back. For tables that one task can hold.
+
+        One ordered file lets a plain LIMIT show the first rows.
+        """
+        path = os.path.join(self.root, "tables", name, f"run={run}")
+        df.repartition(1).sortWithinPartitions(order).write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def release(self, run: str, names: Sequence[str]) -> None:
+        """Show `run` in all tables, creating database and tables if they are new."""
+        log = os.path.join(self.root, "runs")
+        number = 1
+        if path_exists(self.spark, log):
+            number += self.spark.read.schema(_RUNS_SCHEMA).parquet(log).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+        self.spark.createDataFrame([(number, run)], _RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        newest = f"(SELECT max(struct(number, run)).run FROM parquet.`{log}`)"
+        for name in names:
+            rows = f"parquet.`{os.path.join(self.root, 'tables', name)}`"
+            # The same text each time, so after the first release this changes nothing.
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * EXCEPT (run) FROM {rows} WHERE run = {newest}")
+
+
+_RUNS_SCHEMA = "number bigint, run string"
 
 
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

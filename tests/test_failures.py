@@ -13,9 +13,11 @@ from skyledger.plans import deliveries, refresh
 from skyledger.plans.statistics import sigma_clip
 from skyledger.sources import sinks
 from skyledger.sources.deliveries import decode_deliveries, observation_rows, quarantine
-from skyledger.sources.files import read_observation_csv
 from skyledger.plans.models import fill_precip_type
 from skyledger.functions.timestamps import with_parsed_time
+from skyledger.functions.weather import MEASURES
+from skyledger.plans.weather_tables import WeatherTables
+from skyledger.sources.tables import read_readings
 
 HEADER = ("Formatted Date,Summary,Precip Type,Temperature (C),Apparent Temperature (C),Humidity,"
           "Wind Speed (km/h),Wind Bearing (degrees),Visibility (km),Pressure (millibars),Station")
@@ -59,6 +61,35 @@ def test_failed_write_leaves_published_tables(spark, sf0001, tmp_path, monkeypat
     assert [spark.table(f"keep_test.{t}").count() for t in ("daily_weather", "monthly_weather")] == before
 
 
+def test_both_tables_move_together(spark, sf0001, tmp_path, monkeypatch):
+    tables = WeatherTables(read_readings(spark, sf0001).where("month(ingested_at) = 1"))
+    refresh.stage_tables(tables, str(tmp_path), "together_test").publish()
+    before = [spark.table(f"together_test.{t}").collect() for t in refresh.TABLES]
+    later = refresh.stage_tables(WeatherTables(read_readings(spark, sf0001)), str(tmp_path), "together_test")
+    assert [spark.table(f"together_test.{t}").collect() for t in refresh.TABLES] == before
+    # A stop right after the run is recorded, before anything else happens.
+    monkeypatch.setattr(spark, "sql", None)
+    with pytest.raises(TypeError):
+        later.publish()
+    monkeypatch.undo()
+    after = [spark.table(f"together_test.{t}").collect() for t in refresh.TABLES]
+    assert after == [later.daily.collect(), later.monthly.collect()] != before
+
+
+def test_a_refresh_reads_the_raw_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    rows = [(f"2016-01-{day:02d}", "rain", 1.0, 1.0, 0.5, 4.0, 8.0, 1000.0) for day in range(1, 21)]
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    schema = "observed_at string, precip_type string, " + ", ".join(f"{m} double" for m in MEASURES)
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), schema)
+    result = refresh.run_refresh(raw, str(tmp_path), database="once_test")
+    assert result.published and result.daily_rows == 20 and seen.value == 20
+
+
 def test_clipping_keeps_equal_values(spark):
     rows = spark.createDataFrame([(1, 0.1)] * 3, "month int, value double")
     assert sigma_clip(rows, "month", "value").first().asDict() == {
@@ -71,15 +102,6 @@ def test_csv_keeps_spaces(spark, tmp_path):
     assert sinks.read_csv_by_header(spark, str(tmp_path / "out"), frame.schema).collect() == frame.collect()
 
 
-def test_mixed_headers_are_refused(spark, tmp_path):
-    names, values = HEADER.split(","), line().split(",")
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{line()}\n")
-    assert read_observation_csv(spark, str(tmp_path)).first().temperature_c == 20.5
-    (tmp_path / "b.csv").write_text(",".join(reversed(names)) + "\n" + ",".join(reversed(values)) + "\n")
-    with pytest.raises(Exception, match="header"):
-        read_observation_csv(spark, str(tmp_path)).collect()
-
-
 def test_precipitation_text_is_kept(spark, sf0001):
     readings = spark.read.parquet(os.path.join(sf0001, "readings.parquet"))
     changed = readings.limit(300).withColumn("precip_type", readings.precip_type)

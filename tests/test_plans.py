@@ -26,8 +26,8 @@ def no_aqe(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [weather_tables.daily_weather, weather_tables.monthly_weather, weather_tables.daily_weather_global_fill,
-     weather_tables.validation_report, profiles.late_arrivals, profiles.missing_value_profile],
+    [lambda s, d: weather_tables.month_tables(s, d).daily, lambda s, d: weather_tables.month_tables(s, d).monthly,
+     lambda s, d: weather_tables.global_tables(s, d).daily, weather_tables.validation_report, profiles.late_arrivals, profiles.missing_value_profile],
 )
 def test_no_python_in_readings_plans(no_aqe, odd, query):
     text = plan(query(no_aqe, odd))
@@ -35,7 +35,7 @@ def test_no_python_in_readings_plans(no_aqe, odd, query):
 
 
 def test_month_means_are_broadcast_and_parse_runs_once(no_aqe, odd):
-    text = plan(weather_tables.daily_weather(no_aqe, odd))
+    text = plan(weather_tables.month_tables(no_aqe, odd).daily)
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
     # The parse is a generator and every filter on its status sits above it.

@@ -209,11 +209,15 @@ def test_late_arrivals_brute_force(spark, sf0001):
         assert close(got[station]["max_delay_hours"], max(delays), 1e-9)
 
 
-def test_staged_roundtrip_is_exact(spark, odd):
-    daily = weather_tables.daily_weather(spark, odd).collect()
+def test_staged_roundtrip_is_exact(spark, odd, tmp_path):
+    tables = weather_tables.month_tables(spark, odd, shared=True)
+    # Fixed first, since the order of a sum can change its last digit.
+    tables.daily, tables.monthly = tables.daily.checkpoint(), tables.monthly.checkpoint()
+    for table, back in zip((tables.daily, tables.monthly), refresh.csv_roundtrip(tables, str(tmp_path)), strict=True):
+        assert collections.Counter(back.collect()) == collections.Counter(table.collect())
     back = refresh.staged_roundtrip(spark, odd).collect()
-    assert bag(back, 12) == bag(daily, 12)
-    assert any(r["wind_strength"] is None for r in back) == any(r["wind_strength"] is None for r in daily)
+    assert bag(back) == bag(tables.daily.collect())
+    assert any(r["wind_strength"] is None for r in back)
 
 
 def test_table_replace_and_scan(spark, odd):
