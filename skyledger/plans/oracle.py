@@ -261,4 +261,7 @@ def oracle_queries() -> dict[str, str]:
         f"station_count FROM ({regions})"
     )
     q["monthly_temperature_anomalies"] = _sql("temperature_anomalies.sql").replace("{deduped}", q["dedupe_readings"])
+    q["station_neighbour_check"] = _sql("station_neighbours.sql").replace("{deduped}", q["dedupe_readings"])
+    plain_means = ", ".join(f"avg({m}) AS avg_{m}" for m in MEASURES)
+    q["daily_weather_history"] = _sql("daily_history.sql").replace("{deduped}", q["dedupe_readings"]).replace("{means}", plain_means)
     return q

@@ -1,4 +1,4 @@
-"""Jobs that compare stations: reporting gaps, regions, monthly normals, and the two feeds.
+"""Jobs that compare stations and states: gaps, regions, normals, neighbours, the two feeds, and earlier versions.
 
 Raw readings are first reduced to one row per station and hour or day, by
 aggregates that combine before they shuffle. Only these small rows, whose number
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.timestamps import STATUS_OK
 from skyledger.functions.weather import MEASURES, TEMPERATURE, avg_name, wind_strength
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.nearest import nearest_points
+from skyledger.operators.rollups import combine_means, partials
 from skyledger.plans.deliveries import decode_to
 from skyledger.plans.observations import parse_observations
 from skyledger.plans.weather_tables import daily_weather_by_station, dedupe_readings
@@ -104,6 +106,59 @@ def monthly_temperature_anomalies(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
+NEIGHBOURS = 5
+
+
+def compare_with_neighbours(distinct_readings: DataFrame, stations: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """Each station's daily mean temperature beside that of the `count` registered stations nearest to it.
+
+    Gaps are not filled. A day is left out if the station or all its neighbours have no
+    temperature then. Readings under unregistered codes take no part.
+    """
+    days = distinct_readings.groupBy("station_code", F.col("local_date").alias("formatted_date")).agg(F.avg(TEMPERATURE).alias("mean"))
+    days = days.where("mean is not null")
+    near = nearest_points(stations, "station_code", count)
+    around = days.withColumnRenamed("station_code", "neighbour").join(near, "neighbour").groupBy("station_code", "formatted_date")
+    around = around.agg(F.count(F.lit(1)).cast("int").alias("neighbour_count"), F.avg("mean").alias("neighbour_avg_temperature_c"))
+    return days.join(around, ["station_code", "formatted_date"]).select(
+        "station_code",
+        "formatted_date",
+        F.col("mean").alias("avg_temperature_c"),
+        "neighbour_count",
+        "neighbour_avg_temperature_c",
+        (F.col("mean") - F.col("neighbour_avg_temperature_c")).alias("difference_c"),
+    )
+
+
+def station_neighbour_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily temperatures against the nearest stations, to find sensors that read wrong within the plausible range."""
+    return compare_with_neighbours(dedupe_readings(spark, base_dir), read_stations(spark, base_dir))
+
+
+def daily_history(distinct_readings: DataFrame) -> DataFrame:
+    """Every state that the daily means went through as readings arrived, with the days from and to which it held.
+
+    A date gets a new version on each day on which readings of that date arrived; its
+    means are over all readings that had arrived by then. What was known at the end of
+    a day is every version that began by then and had not ended. Gaps are not filled.
+    """
+    arrived = distinct_readings.withColumn("valid_from", F.to_date("ingested_at"))
+    # One row per date and day of arrival, so a date's window stays small however many readings it has.
+    parts = partials(arrived, ["local_date", "valid_from"], MEASURES, vote_col=None)
+    versions = Window.partitionBy("local_date").orderBy("valid_from")
+    so_far = [F.sum(c).over(versions).alias(c) for c in parts.columns if c not in ("local_date", "valid_from")]
+    totals = parts.select("local_date", "valid_from", F.lead("valid_from").over(versions).alias("valid_to"), *so_far)
+    means = combine_means(totals, ["local_date", "valid_from", "valid_to"], MEASURES, with_mode=False)
+    return means.select(
+        F.col("local_date").alias("formatted_date"), "valid_from", "valid_to", F.col("row_count").alias("reading_count"), *map(avg_name, MEASURES)
+    )
+
+
+def daily_weather_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the daily means were known to be on any past day."""
+    return daily_history(dedupe_readings(spark, base_dir))
+
+
 def _station_days(rows: DataFrame) -> DataFrame:
     """Daily means per station over distinct raw rows, nothing filled."""
     parsed = parse_observations(rows).where(F.col("status") == STATUS_OK)
