@@ -80,6 +80,34 @@ def weather_rules() -> list[Rule]:
     return rules
 
 
+def breaks_any(table: str, rules: Sequence[Rule] | None = None) -> Column:
+    """Whether a row of `table` breaks at least one blocking rule."""
+    broken = [r.offends(F.col(r.column)) for r in rules or weather_rules() if r.table == table and r.blocking]
+    return F.exists(F.array(*(F.coalesce(b, F.lit(False)) for b in broken)), lambda is_broken: is_broken)
+
+
+# What single values must keep: column, rule, and the test for a broken value.
+VALUE_RULES = (
+    ("temperature_c", "temperature_range", _outside(*TEMPERATURE_RANGE)),
+    ("humidity", "humidity_range", _outside(*HUMIDITY_RANGE)),
+    ("wind_speed_kmh", "wind_non_negative", _negative),
+)
+
+
+def broken_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per impossible value, with the columns in `keep`, its column, the value and the rule that it breaks."""
+    found = [
+        F.when(offends(F.col(column)), F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"), F.lit(rule).alias("rule")))
+        for column, rule, offends in VALUE_RULES
+    ]
+    return rows.select(*keep, F.inline(F.array_compact(F.array(*found))))
+
+
+def without_broken_values(rows: DataFrame) -> DataFrame:
+    """The rows with every impossible value turned into null; all other values stay."""
+    return rows.withColumns({column: F.when(~offends(F.col(column)), F.col(column)) for column, _, offends in VALUE_RULES})
+
+
 def validation_report(
     daily: DataFrame, monthly: DataFrame, group: Sequence[str] = (), rules: Sequence[Rule] | None = None
 ) -> DataFrame:

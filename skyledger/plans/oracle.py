@@ -264,4 +264,12 @@ def oracle_queries() -> dict[str, str]:
     q["station_neighbour_check"] = _sql("station_neighbours.sql").replace("{deduped}", q["dedupe_readings"])
     plain_means = ", ".join(f"avg({m}) AS avg_{m}" for m in MEASURES)
     q["daily_weather_history"] = _sql("daily_history.sql").replace("{deduped}", q["dedupe_readings"]).replace("{means}", plain_means)
+    # Impossible values are gaps from the start, and days that stay incomplete are left out.
+    screened = (
+        "(SELECT * REPLACE (CASE WHEN temperature_c BETWEEN -50 AND 50 THEN temperature_c END AS temperature_c, "
+        "CASE WHEN humidity BETWEEN 0 AND 1 THEN humidity END AS humidity, "
+        "CASE WHEN wind_speed_kmh >= 0 THEN wind_speed_kmh END AS wind_speed_kmh) FROM readings)"
+    )
+    complete = " AND ".join(f"avg_{m} IS NOT NULL" for m in MEASURES)
+    q["screened_refresh"] = f"{daily_weather_sql(screened)} WHERE {complete}"
     return q

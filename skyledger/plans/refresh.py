@@ -100,21 +100,43 @@ class StagedTables:
         self.tables.release(self.run, TABLES)
 
 
+def rollups(tables: WeatherTables, staging: str) -> tuple[DataFrame, DataFrame]:
+    """The daily and the monthly table, from partials that are written under `staging` first."""
+    path = os.path.join(staging, "partials")
+    tables.partials.write.parquet(path)
+    parts = tables.raw.sparkSession.read.parquet(path)
+    daily = daily_table(parts, MEASURES).select(*DAILY_SCHEMA.fieldNames())
+    return daily, monthly_table(parts, MONTHLY_MEASURES).select(*MONTHLY_SCHEMA.fieldNames())
+
+
+def new_run(root: str) -> tuple[str, str]:
+    """Name and staging folder of a new run."""
+    run = f"run-{uuid.uuid4().hex}"
+    return run, os.path.join(root, "staging", run)
+
+
 def stage_tables(tables: WeatherTables, root: str, database: str) -> StagedTables:
     """Parse the raw rows once, then write partials, quarantined rows and both rollups of a new run."""
-    spark, run = tables.raw.sparkSession, f"run-{uuid.uuid4().hex}"
-    staging, published = os.path.join(root, "staging", run), sinks.PublishedTables(spark, root, database)
+    run, staging = new_run(root)
+    published = sinks.PublishedTables(tables.raw.sparkSession, root, database)
     quarantined = tables.stage(staging)
-    partials_dir = os.path.join(staging, "partials")
-    tables.partials.write.parquet(partials_dir)
-    parts = spark.read.parquet(partials_dir)
-    daily = daily_table(parts, MEASURES).select(*DAILY_SCHEMA.fieldNames())
-    monthly = monthly_table(parts, MONTHLY_MEASURES).select(*MONTHLY_SCHEMA.fieldNames())
+    daily, monthly = rollups(tables, staging)
     daily = published.write(daily, "daily_weather", run, "formatted_date")
     monthly = published.write(monthly, "monthly_weather", run, "month")
     return StagedTables(daily, monthly, quarantined, published, run)
 
 
+def save_outliers(daily: DataFrame, root: str, run_date: dt.date | None = None) -> bool:
+    """Write seasonal outliers to the set of the run date and warn, or log that there are none."""
+    path = os.path.join(root, sinks.dated_name(OUTLIER_PREFIX, run_date or dt.date.today()))
+    written = sinks.write_if_any(seasonal_outliers(daily), path)
+    if written:
+        warnings.warn(f"seasonal outlier days saved to {path}", stacklevel=3)
+    else:
+        logger.info("no seasonal outliers")
+    return written
+
+
 def run_refresh(
     raw: DataFrame,
     root: str,
@@ -130,7 +152,6 @@ def run_refresh(
     Raises ValidationError when a blocking rule fails (and, with the fail
     policy, when seasonal outliers or unreadable times exist); nothing is published then.
     """
-    run_date = run_date or dt.date.today()
     staged = stage_tables(WeatherTables(raw, policy), root, database)
 
     report = validation_report(staged.daily, staged.monthly).collect()
@@ -152,13 +173,7 @@ def run_refresh(
         sample = [str(r["formatted_date"]) for r in outliers.orderBy("formatted_date").limit(sample_size).collect()]
         result.failure = f"seasonal_band: {outlier_rows} days outside their month's band, e.g. {sample}"
         raise ValidationError(result.failure, result)
-    if outlier_rows:
-        path = os.path.join(root, sinks.dated_name(OUTLIER_PREFIX, run_date))
-        result.outliers_written = sinks.write_if_any(outliers, path)
-        warnings.warn(f"{outlier_rows} seasonal outlier days saved to {path}", stacklevel=2)
-    else:
-        logger.info("no seasonal outliers")
-
+    result.outliers_written = save_outliers(staged.daily, root, run_date)
     staged.publish()
     result.published = True
     return result
