@@ -1,14 +1,7 @@
-"""Additive totals of de-duplicated observations, kept in versions.
+"""Running totals of partials that arrive in batches, kept in versions.
 
-Every daily mean of the month-fill table decomposes into sums. For a date,
-with n distinct rows, s present values summing to S, and a month fill value f,
-the filled mean is (S + (n - s) * f) / n, or S / s when the month has no value
-at all. So jobs that see the observations in pieces (micro-batches, delivery
-batches) keep per-date (n, s, S) of de-duplicated rows and per-month sums and
-counts of all readable rows, fold each piece into versioned running totals and
-recompute the small daily table from the latest totals. Filling after
-de-duplicating differs from filling first only when a row with a gap equals
-another row whose value is exactly the month's mean.
+Sums and counts add up, so each batch only folds its own partials into the totals of
+the batch before it. Every version is written whole and is trusted once it is finished.
 """
 
 from __future__ import annotations
@@ -20,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.weather import MEASURES, MONTH_FILL_MEASURES, avg_name, wind_strength
 from skyledger.sources import sinks
 
 
@@ -60,65 +52,7 @@ def latest_totals(spark: SparkSession, totals_root: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(os.path.join(totals_root, f"v={found[-1]}"))
 
 
-def _sum(m: str) -> str:
-    return f"_s_{m}"
-
-
-def _cnt(m: str) -> str:
-    return f"_c_{m}"
-
-
-DAY_PIECES_SCHEMA = T.StructType(
-    [T.StructField("local_date", T.DateType()), T.StructField("_n", T.LongType())]
-    + [f for m in MEASURES for f in (T.StructField(_sum(m), T.DoubleType()), T.StructField(_cnt(m), T.LongType()))]
-)
-FILL_PIECES_SCHEMA = T.StructType(
-    [T.StructField("month", T.IntegerType())]
-    + [
-        f
-        for m in MONTH_FILL_MEASURES
-        for f in (T.StructField(_sum(m), T.DoubleType()), T.StructField(_cnt(m), T.LongType()))
-    ]
-)
-
-
-def day_pieces(distinct_rows: DataFrame) -> DataFrame:
-    """Per-date pieces of de-duplicated rows: row count and per-measure sum and count of present values."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for m in MEASURES:
-        aggs += [F.sum(m).alias(_sum(m)), F.count(m).alias(_cnt(m))]
-    return distinct_rows.groupBy("local_date").agg(*aggs)
-
-
-def fill_pieces(readable_rows: DataFrame) -> DataFrame:
-    """Per-month sums and counts of the filled measures over readable rows, repeats counted."""
-    aggs = []
-    for m in MONTH_FILL_MEASURES:
-        aggs += [F.sum(m).alias(_sum(m)), F.count(m).alias(_cnt(m))]
-    return readable_rows.groupBy("month").agg(*aggs)
-
-
-def daily_from_totals(day_sums: DataFrame, fills: DataFrame) -> DataFrame:
-    """The month-fill daily table from per-date totals and per-month fill totals.
-
-    A date's filled mean is (S + (n - s) * f) / n, with n distinct rows, s present
-    values summing to S and the month's fill value f; without any value in the
-    month it is S / s.
-    """
-    fill_means = fills.select(
-        "month", *[(F.col(_sum(m)) / F.col(_cnt(m))).alias(f"_f_{m}") for m in MONTH_FILL_MEASURES]
-    )
-    # At most twelve months of fill values.
-    joined = day_sums.withColumn("month", F.month("local_date")).join(F.broadcast(fill_means), "month", "left")
-    cols = []
-    for m in MEASURES:
-        s, c, n = F.col(_sum(m)), F.col(_cnt(m)), F.col("_n")
-        plain = F.when(c > 0, s / c)
-        if m in MONTH_FILL_MEASURES:
-            f = F.col(f"_f_{m}")
-            mean = F.when(f.isNotNull(), (F.coalesce(s, F.lit(0.0)) + (n - c) * f) / n).otherwise(plain)
-        else:
-            mean = plain
-        cols.append(mean.alias(avg_name(m)))
-    daily = joined.select(F.col("local_date").alias("formatted_date"), *cols)
-    return daily.withColumn("wind_strength", wind_strength(F.col(avg_name("wind_speed_kmh"))))
+def totals_schema(key: T.StructField, measures: Sequence[str]) -> T.StructType:
+    """Schema of the partials of `measures` (see `skyledger.operators.rollups`) per `key`."""
+    sums = [(f"_s_{m}", T.DoubleType(), f"_c_{m}", T.LongType()) for m in measures]
+    return T.StructType([key, T.StructField("_n", T.LongType()), *(T.StructField(*pair) for s in sums for pair in (s[:2], s[2:]))])

@@ -8,9 +8,8 @@ folder, so every batch takes effect exactly once. No watermark is set: rows
 arriving late by any amount still count, and the state that needs to remember
 (the de-duplication keys) lives in Spark's state store.
 
-The maintained daily table keeps only additive totals (see
-`skyledger.operators.totals`): each micro-batch folds its pieces into versioned
-running totals and the small daily table is recomputed from the latest ones.
+Each micro-batch of the maintained daily table goes into the state that
+`skyledger.plans.maintained` keeps, from which the small table is recomputed.
 """
 
 from __future__ import annotations
@@ -22,18 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.timestamps import STATUS_OK, STATUS_UNPARSEABLE
-from skyledger.functions.weather import outside_band
-from skyledger.operators.totals import (
-    DAY_PIECES_SCHEMA,
-    FILL_PIECES_SCHEMA,
-    daily_from_totals,
-    day_pieces,
-    fill_pieces,
-    fold_totals,
-    latest_totals,
-)
-from skyledger.plans.observations import PARSE_COLUMNS, parse_observations
+from skyledger.functions.timestamps import STATUS_OK
+from skyledger.operators.quality import seasonal_outliers
+from skyledger.plans.maintained import MaintainedDays
+from skyledger.plans.observations import parse_observations
 from skyledger.sources import sinks
 from skyledger.sources.deliveries import decode_deliveries, observation_rows, quarantine
 
@@ -69,7 +60,9 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def run_stream_dedupe(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Emit each distinct row once, however late its repeat arrives (keys kept in the state store)."""
-    _run(stream.dropDuplicates().writeStream.format("parquet").option("path", out_dir), checkpoint)
+    # Adding zero turns -0.0 into 0.0: the state store compares bytes, and equal numbers must be equal there.
+    doubles = {name: F.col(name) + F.lit(0.0) for name, kind in stream.dtypes if kind == "double"}
+    _run(stream.withColumns(doubles).dropDuplicates().writeStream.format("parquet").option("path", out_dir), checkpoint)
 
 
 # ---- per-station hourly counts ----------------------------------------------
@@ -110,66 +103,25 @@ class StreamingDailyWeather:
     def __init__(self, spark: SparkSession, root: str, time_col: str = "observed_at"):
         self.spark = spark
         self.root = root
-        self.time_col = time_col
+        self.days = MaintainedDays(spark, os.path.join(root, "state"), time_col)
 
     def _p(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def run(self, stream_factory) -> None:
-        """Run both streams to the end of the available input, then refresh the tables."""
-        self._run_fill_and_quarantine(stream_factory())
-        self._run_distinct_days(stream_factory())
-        self.refresh()
-
-    def _run_fill_and_quarantine(self, stream: DataFrame) -> None:
-        fill_dir, quarantine_dir = self._p("fill_pieces"), self._p("quarantine")
+    def run(self, stream: DataFrame) -> None:
+        """Run the stream to the end of the available input, renewing both tables after every micro-batch."""
 
         def per_batch(batch: DataFrame, epoch_id: int) -> None:
-            parsed = parse_observations(batch, self.time_col)
-            parsed.where(F.col("status") == STATUS_UNPARSEABLE).write.mode("overwrite").parquet(
-                os.path.join(quarantine_dir, f"epoch={epoch_id}")
-            )
-            ok = parsed.where(F.col("status") == STATUS_OK)
-            pieces_path = os.path.join(fill_dir, f"epoch={epoch_id}")
-            fill_pieces(ok).write.mode("overwrite").parquet(pieces_path)
-            pieces = self.spark.read.schema(FILL_PIECES_SCHEMA).parquet(pieces_path)
-            fold_totals(pieces, self._p("fill_totals"), epoch_id, ["month"], FILL_PIECES_SCHEMA)
-
-        _run(stream.writeStream.foreachBatch(per_batch), self._p("checkpoints", "fill"))
-
-    def _run_distinct_days(self, stream: DataFrame) -> None:
-        parsed = parse_observations(stream, self.time_col).where(F.col("status") == STATUS_OK)
-        keep = [c for c in parsed.columns if c not in PARSE_COLUMNS and c != self.time_col]
-        distinct = parsed.select("local_date", *keep).dropDuplicates()
-        pieces_dir = self._p("day_pieces")
-
-        def per_batch(batch: DataFrame, epoch_id: int) -> None:
-            pieces_path = os.path.join(pieces_dir, f"epoch={epoch_id}")
-            day_pieces(batch).write.mode("overwrite").parquet(pieces_path)
-            pieces = self.spark.read.schema(DAY_PIECES_SCHEMA).parquet(pieces_path)
-            fold_totals(pieces, self._p("day_totals"), epoch_id, ["local_date"], DAY_PIECES_SCHEMA)
+            self.days.add(batch, epoch_id)
             self.refresh()
 
-        _run(distinct.writeStream.foreachBatch(per_batch), self._p("checkpoints", "days"))
-
-    def daily(self) -> DataFrame:
-        """The daily table computed from the totals seen so far."""
-        return daily_from_totals(
-            latest_totals(self.spark, self._p("day_totals"), DAY_PIECES_SCHEMA),
-            latest_totals(self.spark, self._p("fill_totals"), FILL_PIECES_SCHEMA),
-        )
+        _run(stream.writeStream.foreachBatch(per_batch), self._p("checkpoint"))
 
     def refresh(self) -> None:
         """Rewrite the maintained daily table and the alert table (alerts no longer valid disappear)."""
-        daily = self.daily()
-        daily.write.mode("overwrite").parquet(self._p("tables", "daily_weather"))
-        published = self.spark.read.parquet(self._p("tables", "daily_weather"))
-        alerts = published.withColumn("month", F.month("formatted_date")).where(
-            outside_band(F.col("avg_temperature_c"), F.col("month"))
-        )
-        alerts.select("formatted_date", "avg_temperature_c", "month").write.mode("overwrite").parquet(
-            self._p("tables", "outlier_alerts")
-        )
+        self.days.daily().write.mode("overwrite").parquet(self._p("tables", "daily_weather"))
+        alerts = seasonal_outliers(self.table("daily_weather")).select("formatted_date", "avg_temperature_c", "month")
+        alerts.write.mode("overwrite").parquet(self._p("tables", "outlier_alerts"))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._p("tables", name))

@@ -125,7 +125,7 @@ def test_upsert_stopped_before_the_table_update_resumes_whole(spark, tmp_path, m
         with pytest.raises(RuntimeError, match="stopped"):
             deliveries.DailyUpsert(files, str(tmp_path), 1).run()
     # Totals without a success marker, as a stop during their write leaves them.
-    os.remove(tmp_path / "day_totals" / "v=1" / "_SUCCESS")
+    os.remove(tmp_path / "state" / "day_totals" / "v=1" / "_SUCCESS")
     job = deliveries.DailyUpsert(files, str(tmp_path), 1)
     job.run()
     assert sorted(str(r.formatted_date) for r in job.table().collect()) == ["2011-07-02", "2011-07-03"]

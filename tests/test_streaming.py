@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.weather import MEASURES
 from skyledger.plans import weather_tables
+from skyledger.plans.maintained import MaintainedDays
 from skyledger.sources.deliveries import OBSERVATION_COLUMNS
 from skyledger.streaming import jobs
 
@@ -44,7 +48,7 @@ def test_streams_match_batch_after_restart(spark, odd, readings_feed):
 
     for a, b in ((0, n // 2), (n // 2, n)):
         release(a, b)
-        daily_job.run(stream)
+        daily_job.run(stream())
         jobs.run_stream_dedupe(stream(), os.path.join(root, "dedupe"), os.path.join(root, "dedupe_ckpt"))
         jobs.run_station_hourly_counts(stream(), os.path.join(root, "hourly"))
 
@@ -69,6 +73,36 @@ def test_streams_match_batch_after_restart(spark, odd, readings_feed):
     assert bag(hourly.collect()) == bag(exact.collect())
 
 
+def _filled_like_another(spark):
+    """Made-up readings: a missing humidity whose fill equals a present one, and a zero with either sign."""
+    rows = [("2016-01-01", 2.0, 0.5), ("2016-01-01", 2.0, None), ("2016-01-01", 8.0, 0.5), ("2016-01-02", 0.0, 0.5), ("2016-01-02", -0.0, 0.5), ("2016-01-02", 3.0, 0.5)]
+    frames = [spark.createDataFrame([(day, "rain", t, 1.0, h, 4.0, 8.0, 1000.0)], SCHEMA) for day, t, h in rows]
+    return frames
+
+
+SCHEMA = "observed_at string, precip_type string, " + ", ".join(f"{m} double" for m in MEASURES)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4, 5), (5, 4, 1, 0, 3, 2)])
+def test_a_filled_row_equal_to_another_counts_once(spark, tmp_path, order):
+    frames = _filled_like_another(spark)
+    days = MaintainedDays(spark, str(tmp_path))
+    for batch, k in enumerate(order):
+        days.add(frames[k], batch)
+    days.add(frames[order[-1]], len(order) - 1)
+    batch = weather_tables.WeatherTables(reduce(DataFrame.union, frames)).daily
+    assert bag(days.daily().collect()) == bag(batch.collect())
+    assert {r.avg_temperature_c for r in days.daily().collect()} == {5.0, 1.5}
+
+
+def test_zeros_of_either_sign_are_one_row(spark, tmp_path):
+    for k, frame in enumerate(_filled_like_another(spark)[3:5]):
+        frame.write.parquet(str(tmp_path / "in" / f"{k}"))
+    stream = spark.readStream.schema(SCHEMA).parquet(str(tmp_path / "in" / "*"))
+    jobs.run_stream_dedupe(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
 def test_delivery_stream_exactly_once(spark, sf001, tmp_path):
     from skyledger.plans import deliveries
 
