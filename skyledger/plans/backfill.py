@@ -16,7 +16,7 @@ from skyledger.plans.observations import parse_observations
 from skyledger.plans.refresh import new_run
 from skyledger.plans.weather_tables import WeatherTables
 from skyledger.session import work_root
-from skyledger.sources.deliveries import observation_rows, quarantine
+from skyledger.sources.deliveries import observation_rows
 from skyledger.sources.sinks import PublishedTables
 from skyledger.sources.tables import read_deliveries, read_readings
 
@@ -62,9 +62,8 @@ def gap_backfill_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily table over the stored readings and, where a station was silent, its delivered files."""
     root = os.path.join(work_root(spark), "gap_backfill_refresh")
     deliveries = read_deliveries(spark, base_dir)
-    decoded_in = new_run(root)[1]
-    decoded = decode_to(deliveries, os.path.join(decoded_in, "decoded"))
-    quarantine(decoded).write.parquet(os.path.join(decoded_in, "quarantine"))
+    # Rejected files are quarantined there too.
+    decoded = decode_to(deliveries, os.path.join(new_run(root)[1], "decoded"))
     rows = lookup_join(observation_rows(decoded), deliveries.select("delivery_id", "station_code"), ["delivery_id"], how="inner")
     rows = rows.drop("delivery_id", "member_name", "line_number", "station")
     return run_backfill_refresh(read_readings(spark, base_dir), rows, root)

@@ -22,7 +22,7 @@ from skyledger.functions.weather import MEASURES, MONTH_FILL_MEASURES
 from skyledger.operators.cleaning import FILL_PREFIX, impute_means
 from skyledger.operators.rollups import combine_means, daily_table, partials
 from skyledger.operators.totals import fold_totals, latest_totals, totals_schema, versions
-from skyledger.plans.observations import PARSE_COLUMNS, parse_observations, quarantined
+from skyledger.plans.observations import PARSE_COLUMNS, parse_observations, write_parsed
 from skyledger.sources import sinks
 
 DAY_TOTALS = totals_schema(T.StructField("local_date", T.DateType()), MEASURES)
@@ -42,8 +42,8 @@ def _equal(columns: list[str]) -> Column:
 class MaintainedDays:
     """State under `root`, one folder per batch and kind, so that a batch that is added again replaces its own.
 
-    `parsed` and `quarantine` hold the batch itself, `rows` the distinct rows first seen
-    in it, `relatives` the complete rows that a filled row may equal, and `fill_totals`
+    `parsed` holds the batch itself, with unreadable times apart, `rows` the distinct rows
+    first seen in it, `relatives` the complete rows that a filled row may equal, and `fill_totals`
     and `day_totals` the running totals up to it. A batch costs its own size and that of
     the calendar months it touches.
     """
@@ -56,11 +56,7 @@ class MaintainedDays:
 
     def add(self, raw: DataFrame, batch: int) -> None:
         """Take in the raw readings of batch number `batch`; earlier batches have lower numbers."""
-        path = self._p("parsed", f"v={batch}")
-        parsed = parse_observations(raw, self.time_col)
-        parsed.write.mode("overwrite").parquet(path)
-        parsed = self.spark.read.schema(parsed.schema).parquet(path)
-        quarantined(parsed).write.mode("overwrite").parquet(self._p("quarantine", f"v={batch}"))
+        parsed = write_parsed(parse_observations(raw, self.time_col), self._p("parsed", f"v={batch}"))
         readable = parsed.where(F.col("status") == STATUS_OK)
         fold_totals(partials(readable, ["month"], MONTH_FILL_MEASURES, vote_col=None), self._p("fill_totals"), batch, ["month"], FILL_TOTALS)
 

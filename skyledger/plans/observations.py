@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.timestamps import (
     STATUS_MISSING,
     STATUS_OK,
-    STATUS_UNPARSEABLE,
     with_parsed_time,
 )
 from skyledger.functions.weather import (
@@ -57,9 +56,13 @@ def parse_observations(raw: DataFrame, time_col: str = "observed_at", measures=M
     return normalize_measures(with_parsed_time(raw, time_col), measures)
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """Rows whose time text is present but unreadable; the fill jobs set these aside."""
-    return parsed.where(F.col("status") == STATUS_UNPARSEABLE)
+def write_parsed(parsed: DataFrame, path: str) -> DataFrame:
+    """Write parsed rows under `path` and read them back, so that no later step parses them again.
+
+    Each parse status has a folder of its own; that of unreadable times is the quarantine.
+    """
+    parsed.write.mode("overwrite").partitionBy("status").parquet(path)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path).select(parsed.columns)
 
 
 def fill_input(parsed: DataFrame, policy: FillPolicy) -> DataFrame:

@@ -34,6 +34,7 @@ from skyledger.plans.observations import (
     fill_input,
     observation_partials,
     parse_observations,
+    write_parsed,
 )
 from skyledger.session import run_folder, work_root
 from skyledger.sources.tables import read_readings
@@ -91,14 +92,11 @@ class WeatherTables:
     def stage(self, folder: str) -> int:
         """Parse the raw rows once: write them under `folder`, from where all tables read them afterwards.
 
-        Rows with an unreadable time are also written apart; returns how many there are.
+        Returns how many rows have an unreadable time. They lie apart, in `parsed/status=unparseable`.
         """
-        spark = self.raw.sparkSession
-        path, apart = os.path.join(folder, "parsed"), os.path.join(folder, "quarantine")
-        self.parsed.write.parquet(path)
-        self.parsed = spark.read.schema(self.parsed.schema).parquet(path)
-        self.quarantine.write.parquet(apart)
-        return spark.read.schema(self.parsed.schema).parquet(apart).count()
+        path = os.path.join(folder, "parsed")
+        self.parsed = write_parsed(self.parsed, path)
+        return self.quarantine.count()
 
     @property
     def _extra(self) -> list[str]:
@@ -153,7 +151,7 @@ def station_tables(spark: SparkSession, base_dir: str, shared: bool = False) ->
 def written_table(tables: WeatherTables, name: str, root: str) -> DataFrame:
     """Write the `daily` or `monthly` table under `root`, in order of its key, and read it back.
 
-    Parsed rows and those with an unreadable time are written beside it.
+    Rows with an unreadable time are set aside beside it.
     """
     quarantined = tables.stage(root)
     if quarantined:
