@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import work_root
+from skyledger.session import run_folder
 from skyledger.sources.tables import read_table
 
 # Words are separated by runs of these six white-space characters.
@@ -19,10 +19,24 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
 
 
+# Removes the shuffle files of a query when it ends, instead of when the driver next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """`df` written to the shared checkpoint folder and read back, so later steps never recompute it."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    """`df` written to the shared work folder and read back, so later steps never recompute it.
+
+    What it was computed from takes no more disk space afterwards.
+    """
+    spark, path = df.sparkSession, run_folder(df.sparkSession, "stored")
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        # A query takes the setting over when it is defined.
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

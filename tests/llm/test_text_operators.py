@@ -239,6 +239,17 @@ def test_copied_pages_of_short_lines_stay_once(spark, docs):
     assert left[20] == "" and left[0] == prose(0, 120)
 
 
+def test_a_near_copy_of_short_lines_leaves_no_debris(spark):
+    page = prose(90, 240)
+    rows = [(1, page, 0), (2, changed(page, 30), 0), (3, "Own words before the copied page stand here.\n" + changed(page, 45), 0), (4, prose(91, 15), 0)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in repeated_paragraphs.remove_repeated_paragraphs(frame).collect()}
+    assert found[1] == page and found[3] == "Own words before the copied page stand here." and found[4] == rows[3][1]
+    # Only the end, which is shorter than any passage, can stay.
+    assert page.endswith(found[2]) and len(found[2].split()) < repeated_paragraphs.MIN_WORDS
+    assert {r.doc_id for r in corpus_pipeline.drop_repeated_paragraphs(spark, frame, "").collect()} == {1, 4}
+
+
 def test_a_copied_page_with_blank_lines_goes_from_the_corpus(spark):
     page = prose(80, 60)
     rows = [(1, page, 0), (2, page.replace("\n", "\n\n"), 0)]
