@@ -12,12 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import read_documents
+from skyledger.llm.frames import read_documents, words_of
 from skyledger.llm.language import UNKNOWN, held_out, predict_languages, train_language_model
 from skyledger.llm.near_duplicates import near_duplicate_groups
 from skyledger.llm.packing import TOKENIZER_FILE, pack_pieces, token_pieces
 from skyledger.llm.quality_classifier import score_quality, train_quality_model
-from skyledger.llm.repeated_paragraphs import remove_repeated_paragraphs
+from skyledger.llm.repeated_paragraphs import MIN_WORDS, remove_repeated_paragraphs
 from skyledger.session import run_folder
 from skyledger.sources.tables import read_table
 
@@ -50,8 +50,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without paragraphs that stand elsewhere too; those with nothing left go, n_chars follows the text."""
-    cleaned = remove_repeated_paragraphs(docs).where(F.col("text").rlike(r"\S") | (F.size("removed") == 0))
+    """Documents without text that stands elsewhere too; n_chars follows the text.
+
+    A document goes if it lost text and has fewer words left than a passage has.
+    """
+    cleaned = remove_repeated_paragraphs(docs).where((F.size("removed") == 0) | (F.size(words_of(F.col("text"))) >= MIN_WORDS))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
