@@ -36,8 +36,11 @@ BANDS = 28
 ROWS = 4
 PERCENT = 75
 FINE_BITS = 2048
+# Sets of at most so many shingles travel with their signatures.
+SMALL_SET = 1000
 
 
+_FINE = "id long, n long, bits array<long>, shingles array<long>"
 _SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
 
@@ -76,25 +79,30 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
 
 
 def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n, bits): set size, and one bit of each value of a long signature, packed into whole numbers."""
+    """(id, n, bits, shingles): set size, one bit of each value of a long signature, packed, and the set itself if it is small."""
     sketch = MinMaxSketch(FINE_BITS // 2, 2)
     for batch in batches:
         sets = [shingle_set(word_hashes(text.as_py())) for text in batch.column(1)]
         bits = [np.packbits((sketch.signature(x) & np.uint64(1)).astype(bool)).view(np.int64) for x in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(bits, pa.list_(pa.int64()))], ["id", "n", "bits"]
-        )
+        small = [x.view(np.int64) if len(x) <= SMALL_SET else None for x in sets]
+        columns = [pa.array(map(len, sets), pa.int64()), pa.array(bits, pa.list_(pa.int64())), pa.array(small, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "bits", "shingles"])
 
 
 def _plausible(percent: int) -> Column:
     """Whether rows x and y can be similar: by the bound that set sizes give, then by their long signatures.
 
+    Small sets are then compared themselves, so that of many loose copies only the
+    similar pairs leave the join; for larger ones the texts decide later.
+
     Half of the bits agree by chance. With 2,048 bits the estimate at the threshold
     has a standard deviation of 0.015; the limit lies 0.07 lower.
     """
     sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
     unequal = [F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(FINE_BITS // 64)]
-    return sizes & (reduce(add, unequal) <= FINE_BITS * (107 - percent) // 200)
+    both = F.array_size(F.array_intersect("x.shingles", "y.shingles"))
+    similar = F.coalesce(both * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")), F.lit(True))
+    return sizes & (reduce(add, unequal) <= FINE_BITS * (107 - percent) // 200) & similar
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -139,12 +147,12 @@ def similar_links(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], p
 
     placed = met.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = stored(_still_apart(placed.select("id", "key", "component")))
-    fine = texts.join(apart.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_signatures, "id long, n long, bits array<long>")
+    fine = texts.join(apart.select("id").distinct(), "id", "left_semi").mapInArrow(_fine_signatures, _FINE)
     apart = stored(apart.join(fine, "id").join(apart.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
     before, left = math.inf, apart.count()
     while 0 < left <= before / 2:
         # Another member of each band each time; `left` falls from round to round and so changes the choice.
-        choice = F.min_by(F.struct("id", "component", "n", "bits"), F.xxhash64("id", "key", F.lit(left)))
+        choice = F.min_by(F.struct("id", "component", "n", "bits", "shingles"), F.xxhash64("id", "key", F.lit(left)))
         hubs = apart.groupBy("key").agg(choice.alias("hub")).select("key", "hub.*")
         near = _pairs(apart, hubs, F.col("x.component") != F.col("y.component"), percent).distinct()
         near = stored(near.join(pairs, ["a", "b"], "left_anti"))
