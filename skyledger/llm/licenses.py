@@ -22,9 +22,11 @@ PERCENT = 75
 # The usual one-line statements by SPDX identifier.
 NOTICES = {
     "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
+    "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
+    "CC-BY-3.0": "Licensed under CC BY 3.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
@@ -32,6 +34,7 @@ NOTICES = {
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "ISC": "Released under the ISC License.",
+    "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1.",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -52,6 +55,32 @@ _BSD_TERMS = (
     "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution. "
 )
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+# Pairs of words that tell a license from others with nearly the same text. A stretch must hold those that its template has.
+OWN_PAIRS = {
+    "AGPL-3.0": ["affero general", "version 3"],
+    "Apache-1.1": ["apache license", "1 1"],
+    "Apache-2.0": ["apache license", "2 0"],
+    "BSD-2-Clause": ["bsd 2"],
+    "BSD-3-Clause": ["bsd 3", "neither the"],
+    "BSD-4-Clause": ["all advertising", "neither the"],
+    "CC-BY-3.0": ["cc by", "by 3"],
+    "CC-BY-4.0": ["cc by", "by 4"],
+    "CC-BY-NC-4.0": ["by nc", "nc 4"],
+    "CC-BY-SA-4.0": ["by sa", "sa 4"],
+    "CC0-1.0": ["cc0 1"],
+    "GPL-1.0": ["gnu general", "version 1"],
+    "GPL-2.0": ["gnu general", "version 2"],
+    "GPL-3.0": ["gnu general", "version 3"],
+    "ISC": ["isc license"],
+    "LGPL-2.1": ["lesser general", "2 1"],
+    "LGPL-3.0": ["lesser general", "version 3"],
+    "MIT": ["mit license"],
+    "MPL-2.0": ["mozilla public", "2 0"],
+}
 # Paragraphs that grant a license, and for long licenses the beginning of the full text.
 GRANTS = [
     ("AGPL-3.0", _GNU_GRANT.format("Affero General Public License", 3)),
@@ -63,11 +92,13 @@ GRANTS = [
     ),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
     ("BSD-2-Clause", _BSD_TERMS + "This software is provided by the copyright holders and contributors as is"),
+    ("BSD-3-Clause", _BSD_TERMS + "3. " + _BSD_NAMES),
     (
-        "BSD-3-Clause",
-        _BSD_TERMS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-        "or promote products derived from this software without specific prior written permission.",
+        "BSD-4-Clause",
+        _BSD_TERMS + "3. All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by the organization. 4. " + _BSD_NAMES,
     ),
+    ("GPL-1.0", _GNU_HEAD.format("General Public License", "1, February 1989", 1989)),
     ("GPL-2.0", _GNU_GRANT.format("General Public License", 2)),
     ("GPL-2.0", _GNU_HEAD.format("General Public License", "2, June 1991", "1989, 1991")),
     ("GPL-3.0", _GNU_GRANT.format("General Public License", 3)),
@@ -77,6 +108,8 @@ GRANTS = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("LGPL-2.1", _GNU_GRANT.format("Lesser General Public License", 2.1)),
+    ("LGPL-2.1", _GNU_HEAD.format("Lesser General Public License", "2.1, February 1999", "1991, 1999")),
     ("LGPL-3.0", _GNU_GRANT.format("Lesser General Public License", 3)),
     ("LGPL-3.0", _GNU_HEAD.format("Lesser General Public License", "3, 29 June 2007", 2007)),
     (
@@ -101,10 +134,17 @@ def bigrams(text: Column) -> Column:
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """(license, template, template_size, bigram) for each template."""
-    rows = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(templates)], "template int, license string, text string")
-    rows = rows.select("template", "license", F.array_distinct(bigrams(F.col("text"))).alias("bigrams"))
-    return rows.select("template", "license", F.size("bigrams").alias("template_size"), F.explode("bigrams").alias("bigram"))
+    """(template, license, template_size, own_size, bigram, own) for each template.
+
+    own numbers the bigrams among OWN_PAIRS that the template has, from 1; it is null for all others.
+    """
+    listed = [(k, name, text, OWN_PAIRS.get(name, [])) for k, (name, text) in enumerate(templates)]
+    rows = spark.createDataFrame(listed, "template int, license string, text string, pairs array<string>")
+    pairs = F.transform("pairs", lambda pair: F.xxhash64(F.split_part(pair, F.lit(" "), F.lit(1)), F.split_part(pair, F.lit(" "), F.lit(2))))
+    rows = rows.select("template", "license", F.array_distinct(bigrams(F.col("text"))).alias("bigrams"), pairs.alias("pairs"))
+    rows = rows.withColumn("own_pairs", F.array_intersect("pairs", "bigrams"))
+    rows = rows.select("template", "license", F.size("bigrams").alias("template_size"), F.size("own_pairs").alias("own_size"), "own_pairs", F.explode("bigrams").alias("bigram"))
+    return rows.withColumn("own", F.nullif(F.array_position("own_pairs", F.col("bigram")), F.lit(0))).drop("own_pairs")
 
 
 def telling_bigrams(table: DataFrame, percent: int) -> list[int]:
@@ -118,6 +158,12 @@ def telling_bigrams(table: DataFrame, percent: int) -> list[int]:
     return sorted({x for k, found in by.items() for x in sorted(found, key=uses.get)[: len(found) - needed[k] + 1]})
 
 
+def _has_own_pairs(hits: Column, own_size: Column, stretch: Column) -> Column:
+    """Whether a stretch holds every pair of words that sets its template apart."""
+    inside = F.filter(hits, lambda hit: (hit["place"] >= stretch["start"]) & (hit["place"] <= stretch["end"]) & hit["own"].isNotNull())
+    return F.size(F.array_distinct(F.transform(inside, lambda hit: hit["own"]))) == own_size
+
+
 def _best_stretches(hits: Column, size: Column, percent: int) -> Column:
     """For each place where a match can begin, (score, start, end, line) of the best stretch from there.
 
@@ -173,12 +219,14 @@ def scan_licenses(docs: DataFrame, percent: int = PERCENT, templates: list[tuple
 
     lines = F.flatten(F.transform(F.split("text", "\n"), lambda line, k: F.array_repeat(k, F.size(words_in(line)))))
     places = let(lines, lambda line: F.transform("bigrams", lambda x, k: F.struct(x.alias("bigram"), k.alias("place"), F.get(line, k).alias("line"))))
-    keys = ["doc_id", "version", "template", "license", "template_size"]
+    keys = ["doc_id", "version", "template", "license", "template_size", "own_size"]
     hits = texts.select("doc_id", F.xxhash64("text").alias("version"), F.inline(places)).join(F.broadcast(table), "bigram")
     before = F.lag("place", 1, -1).over(Window.partitionBy("doc_id", "version", "template", "bigram").orderBy("place"))
-    hits = hits.withColumn("before", before).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "before", "line"))).alias("hits"))
+    hits = hits.withColumn("before", before).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "before", "line", "own"))).alias("hits"))
 
-    found = hits.select("doc_id", "version", "template", "license", F.inline(_best_stretches(F.col("hits"), F.col("template_size"), percent)))
+    stretches = _best_stretches(F.col("hits"), F.col("template_size"), percent)
+    sure = F.filter(stretches, lambda stretch: _has_own_pairs(F.col("hits"), F.col("own_size"), stretch))
+    found = hits.select("doc_id", "version", "template", "license", F.inline(sure))
     match = F.struct("score", (-F.col("template")).alias("rank"), "start", "end", "line", "license")
     best = found.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(match), asc=False).alias("matches"))
     best = best.select("doc_id", F.inline(_apart(F.col("matches"))))

@@ -310,6 +310,27 @@ def test_license_notices_inside_and_over_lines(spark):
     assert found == [*((k, 5, name, 1.0) for k, (name, _) in enumerate(grants)), (n, 0, "MIT", 1.0), (n + 1, 0, "CC-BY-4.0", 1.0), (n + 1, 0, "MIT", 1.0)]
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    head = "Copyright (C) {} Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."
+    bsd = dict(licenses.GRANTS)["BSD-4-Clause"].replace("the organization", "the University and its friends")
+    texts = {
+        gnu: {"LGPL-2.1"},
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 " + head.format("1991, 1999"): {"LGPL-2.1"},
+        "GNU GENERAL PUBLIC LICENSE Version 1, February 1989 " + head.format("1989"): {"GPL-1.0"},
+        bsd: {"BSD-4-Clause"},
+        "Licensed under the Apache License, Version 1.1.": {"Apache-1.1"},
+        "Licensed under CC BY 3.0.": {"CC-BY-3.0"},
+        # Versions without a template name no license.
+        "Licensed under CC BY 2.5.": set(),
+        "Licensed under the Apache License, Version 1.0.": set(),
+        "This work is licensed under the GNU General Public License, version 4.": set(),
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan_licenses(frame).collect()
+    assert {k: {r.license for r in found if r.doc_id == k} for k in range(len(texts))} == dict(enumerate(texts.values()))
+
+
 def test_checksums_are_unsigned(spark):
     frame = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert sharding.shard_documents(frame).first().text_crc32 == zlib.crc32(b"a")
