@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import read_documents
@@ -22,7 +22,7 @@ from skyledger.llm.frames import read_documents
 UNKNOWN = "und"
 # Bounds of the training data and of the model, whatever the size of the input.
 TRAINING_DOCUMENTS_PER_LANGUAGE = 5_000
-MAX_WORDS = 100_000
+WORDS_PER_LANGUAGE = 20_000
 LONGEST_RUN = 4
 CACHED_WORDS = 500_000
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -113,7 +113,8 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
     """A model from rows with doc_id, text and lang; rows without a language or text teach nothing.
 
     About `per_language` documents of each language are used, picked by a hash of
-    their id, and at most 100,000 words are kept, the most frequent ones.
+    their id, and the 20,000 most frequent words of each language are kept; of equally
+    frequent ones the first in code point order. Repeated rows count each time.
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -125,8 +126,10 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
     letters = F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " ")
     words = sample.select("lang", F.explode(F.split(F.trim(letters), " ")).alias("word")).where("word <> ''")
     per_word = words.groupBy("word").agg(*[F.count_if(F.col("lang") == lang).alias(str(k)) for k, lang in enumerate(languages)])
-    total = sum((F.col(str(k)) for k in range(len(languages))), F.lit(0))
-    top = per_word.where(total > 1).orderBy(total.desc(), "word").limit(MAX_WORDS).collect()
+    names = [str(k) for k in range(len(languages))]
+    used = per_word.select("word", *names, F.posexplode(F.array(*names)).alias("language", "uses")).where("uses > 0")
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "word"))
+    top = used.withColumn("rank", rank).where(F.col("rank") <= WORDS_PER_LANGUAGE).select("word", *names).distinct().orderBy("word").collect()
     return LanguageModel(languages, {row[0]: np.array(row[1:], dtype=np.float64) for row in top})
 
 
@@ -139,7 +142,10 @@ def _predictions(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Ite
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row; `und` with score 0 for null texts and texts without a letter."""
+    """(doc_id, lang_pred, score) for every row; `und` with score 0 for null texts and texts without a letter.
+
+    Of equally likely languages the first by name is taken.
+    """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(partial(_predictions, model=model), "doc_id long, lang_pred string, score double")
 

@@ -5,7 +5,9 @@ and length. Both start from the labelled documents. In each round a view labels
 the unlabelled documents it is sure of, and the other view learns from them. Held
 back labels then calibrate both views and weigh them into one score.
 
-Training uses a sample of bounded size; every document is scored on the executors.
+Only the labelled documents are a sample of bounded size. All others take part in
+every round: each task fits the views on blocks of its own documents, and the means
+of these fits are the views of the next round.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 from skyledger.llm.frames import read_documents
 from skyledger.sources.tables import read_table
 
-# Bounds of the training data, whatever the size of the input.
+# Bound of the labelled training data, whatever the size of the input.
 LABELLED_DOCUMENTS = 8_000
-UNLABELLED_DOCUMENTS = 8_000
+# A task fits the views anew for so many documents that it labelled.
+BLOCK_DOCUMENTS = 8_000
+BLOCK_STEPS = 3
 ROUNDS = 3
 SURE = 0.95
 THRESHOLD = 0.5
@@ -37,20 +41,23 @@ _CLASS = np.full(256, _CLASSES - 1, dtype=np.int64)
 _CLASS[:32], _CLASS[32], _CLASS[10], _CLASS[128:] = 0, 1, 2, 6
 _CLASS[48:58], _CLASS[97:123], _CLASS[65:91] = 3, 4, 5
 _CLASS[list(_MARKS)] = np.arange(7, 7 + len(_MARKS))
-TEXT_FEATURES = _CLASSES * _CLASSES + 3
+WORD_SLOTS = 128
+TEXT_FEATURES = _CLASSES * _CLASSES + WORD_SLOTS + 3
 SOURCE_SLOTS = 32
 LANG_SLOTS = 16
 METADATA_FEATURES = SOURCE_SLOTS + LANG_SLOTS + 2
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """Shares of neighbouring byte classes, of distinct words and of distinct lines, and the log length."""
+    """Shares of neighbouring byte classes, hashed words, distinct words and distinct lines, and the log length."""
     out = np.zeros(TEXT_FEATURES, dtype=np.float32)
     if text:
         classes = _CLASS[np.frombuffer(text, dtype=np.uint8)]
         pairs = np.bincount(classes[:-1] * _CLASSES + classes[1:], minlength=_CLASSES * _CLASSES)
-        out[:-3] = np.sqrt(pairs / max(len(text) - 1, 1))
+        out[: len(pairs)] = np.sqrt(pairs / max(len(text) - 1, 1))
         words, lines = text.split(), text.split(b"\n")
+        slots = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_SLOTS
+        out[len(pairs) : -3] = np.sqrt(np.bincount(slots, minlength=WORD_SLOTS) / max(len(words), 1))
         out[-3:] = len(set(words)) / max(len(words), 1), len(set(lines)) / len(lines), np.log1p(len(text)) / 10
     return out
 
@@ -65,13 +72,13 @@ def metadata_features(source: str | None, lang: str | None, n_chars: int | None)
     return out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression, the intercept last, by Newton steps."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, start: np.ndarray | None = None, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic regression, the intercept last, by at most `steps` Newton steps from `start`."""
     x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float64)
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1]) if start is None else start.copy()
     ridge = np.full(len(w), penalty)
     ridge[-1] = 1e-6
-    for _ in range(50):
+    for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - y) + ridge * w
         step = np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + np.diag(ridge), slope)
@@ -106,31 +113,12 @@ class QualityModel:
         return np.column_stack([sigmoid(both), sigmoid(logit(self.joint, both))])
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS) -> QualityModel:
-    """A model from two views (text, metadata) of labelled and unlabelled documents, in a fixed order.
-
-    Every fourth labelled document is held back for calibration.
-    """
-    held = np.arange(len(y)) % 4 == 3
-    if not len(y) or len(set(y[~held])) < 2 or len(set(y[held])) < 2:
-        held = np.zeros(len(y), dtype=bool)
-    taught = [np.full(len(unlabelled[0]), np.nan) for _ in range(2)]
-    for step in range(rounds + 1):
-        views = []
-        for view in range(2):
-            sure = ~np.isnan(taught[view])
-            x = np.vstack([labelled[view][~held], unlabelled[view][sure]])
-            views.append(fit_logistic(x, np.concatenate([y[~held], taught[view][sure]])))
-        if step < rounds and len(unlabelled[0]):
-            for view in range(2):
-                p = sigmoid(logit(views[view], unlabelled[view]))
-                new = np.isnan(taught[1 - view]) & ((p >= SURE) | (p <= 1 - SURE))
-                taught[1 - view][new] = p[new] >= 0.5
-    rest = held if held.any() else np.ones(len(y), dtype=bool)
-    scales = [fit_logistic(logit(w, labelled[v][rest])[:, None], y[rest], 0.01) for v, w in enumerate(views)]
+def join_views(views: list[np.ndarray], labelled: list[np.ndarray], y: np.ndarray) -> QualityModel:
+    """Both views, calibrated and weighed by labelled documents."""
+    scales = [fit_logistic(logit(w, x)[:, None], y, 0.01) for w, x in zip(views, labelled, strict=True)]
     model = QualityModel(views, scales, np.zeros(3))
-    both = np.stack([model.calibrated(v, labelled[v][rest]) for v in range(2)], axis=1)
-    model.joint = fit_logistic(both, y[rest], 0.01)
+    both = np.stack([model.calibrated(v, x) for v, x in enumerate(labelled)], axis=1)
+    model.joint = fit_logistic(both, y, 0.01)
     return model
 
 
@@ -148,6 +136,50 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "metadata", "quality"])
 
 
+def _retaught(batches: Iterator[pa.RecordBatch], views: list[np.ndarray], labelled: list[np.ndarray], y: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each view fitted on the labelled documents and a block of those that the other view is sure of.
+
+    To be sure of the more frequent label takes as much evidence beyond its frequency,
+    so a view that knows nothing does not teach that label to all documents.
+    """
+    waiting: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+    usual, edge = np.log(y.mean() / (1 - y.mean())), np.log(SURE / (1 - SURE))
+
+    def fits(least: int) -> Iterator[pa.RecordBatch]:
+        for view, blocks in enumerate(waiting):
+            count = sum(len(labels) for _, labels in blocks)
+            if count >= least:
+                x = np.vstack([labelled[view], *(features for features, _ in blocks)])
+                w = fit_logistic(x, np.concatenate([y, *(labels for _, labels in blocks)]), start=views[view], steps=BLOCK_STEPS)
+                blocks.clear()
+                columns = [pa.array([view], pa.int32()), pa.array([count], pa.int64()), pa.array([w], pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["view", "documents", "weights"])
+
+    for batch in batches:
+        found = _views(batch)
+        for view, x in enumerate(found):
+            odds = logit(views[view], x)
+            sure = (odds >= edge + max(usual, 0)) | (odds <= min(usual, 0) - edge)
+            waiting[1 - view].append((found[1 - view][sure], (odds[sure] > 0).astype(np.float64)))
+        yield from fits(BLOCK_DOCUMENTS)
+    yield from fits(1)
+
+
+def exchange_labels(rows: DataFrame, views: list[np.ndarray], labelled: list[np.ndarray], y: np.ndarray) -> list[np.ndarray]:
+    """The views after one round in which each labels all of `rows` that it is sure of for the other.
+
+    Fits of single blocks are averaged, weighted by their documents, so what reaches
+    the driver is one set of weights. A view that is taught nothing stays as it is.
+    """
+    fits = rows.mapInArrow(partial(_retaught, views=views, labelled=labelled, y=y), "view int, documents long, weights array<double>")
+    parts = fits.select("view", "documents", F.posexplode("weights").alias("slot", "weight"))
+    mean = F.sum(F.col("weight") * F.col("documents")) / F.sum("documents")
+    taught = [w.copy() for w in views]
+    for view, slot, weight in parts.groupBy("view", "slot").agg(mean).collect():
+        taught[view][slot] = weight
+    return taught
+
+
 def _scored(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores = model.scores(*_views(batch))
@@ -171,23 +203,32 @@ def _drawn(name: str, wanted: int, total: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(name)), F.lit(1_000_000)) < wanted * 1_000_000 / max(total, 1)
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+def train_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
     """A model from `docs` and `labels` (doc_id, quality 0 or 1), or None without labels of both kinds.
 
-    About 8,000 labelled and 8,000 other documents are used. Where a document is
-    labelled more than once, its lowest label counts.
+    About 8,000 labelled documents are used, and every other document with a text.
+    Every fourth labelled one is held back for calibration. Where a document is
+    labelled more than once, its lowest label counts; repeated rows count each time.
     """
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
     labels = labels.where(_drawn("labelled", LABELLED_DOCUMENTS, labels.count()))
-    rows = _inputs(docs).where("doc_id is not null and text is not null").join(F.broadcast(labels), "doc_id", "left")
-    rows = rows.where(F.col("quality").isNotNull() | _drawn("unlabelled", UNLABELLED_DOCUMENTS, docs.count()))
-    found = rows.mapInArrow(_features, "doc_id long, text array<float>, metadata array<float>, quality double").toArrow().sort_by("doc_id")
-    quality = found.column("quality").to_numpy()
-    labelled = ~np.isnan(quality)
-    if len(set(quality[labelled])) < 2:
+    rows = _inputs(docs).where("text is not null").join(F.broadcast(labels), "doc_id", "left")
+    known = rows.where("quality is not null")
+    found = known.mapInArrow(_features, "doc_id long, text array<float>, metadata array<float>, quality double").toArrow().sort_by("doc_id")
+    y = found.column("quality").to_numpy()
+    if len(set(y)) < 2:
         return None
-    views = [np.array(found.column(name).to_pylist(), np.float32) for name in ("text", "metadata")]
-    return co_train([v[labelled] for v in views], quality[labelled], [v[~labelled] for v in views])
+    labelled = [np.array(found.column(name).to_pylist(), np.float32) for name in ("text", "metadata")]
+    held = np.arange(len(y)) % 4 == 3
+    if len(set(y[~held])) < 2 or len(set(y[held])) < 2:
+        teaching = held = np.ones(len(y), dtype=bool)
+    else:
+        teaching = ~held
+    taught = [x[teaching] for x in labelled]
+    views = [fit_logistic(x, y[teaching]) for x in taught]
+    for _ in range(rounds):
+        views = exchange_labels(rows.where("quality is null"), views, taught, y[teaching])
+    return join_views(views, [x[held] for x in labelled], y[held])
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:

@@ -208,6 +208,35 @@ def test_quality_classifier_on_held_back_labels(spark, sf001, docs, none):
     assert all(r.kept for r in quality_classifier.score_quality(docs, None).collect())
 
 
+def test_each_view_learns_from_every_document_that_the_other_is_sure_of(spark, sf001):
+    stored = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text is not null").coalesce(1)
+    labels = {r.doc_id: float(r.quality) for r in spark.read.parquet(os.path.join(sf001, "labels.parquet")).collect() if r.quality is not None}
+    rows = stored.collect()
+    text = np.array([quality_classifier.text_features(r.text.encode()) for r in rows])
+    metadata = np.array([quality_classifier.metadata_features(r.source, r.lang, r.n_chars) for r in rows])
+    known = np.array([r.doc_id in labels for r in rows])
+    y = np.array([labels[r.doc_id] for r in rows if r.doc_id in labels])
+    views = [quality_classifier.fit_logistic(x[known], y) for x in (text, metadata)]
+    found = quality_classifier.exchange_labels(quality_classifier._inputs(stored), views, [text[known], metadata[known]], y)
+
+    usual = np.log(y.mean() / (1 - y.mean()))
+    for view, (own, other) in enumerate(((text, metadata), (metadata, text))):
+        odds = quality_classifier.logit(views[1 - view], other)
+        good, bad = odds >= np.log(19) + max(usual, 0), odds <= min(usual, 0) - np.log(19)
+        x, labelled = np.vstack([own[known], own[good | bad]]), np.concatenate([y, good[good | bad].astype(float)])
+        wanted = quality_classifier.fit_logistic(x, labelled, start=views[view], steps=3) if (good | bad).any() else views[view]
+        assert np.allclose(found[view], wanted, atol=1e-3)
+    assert not np.allclose(found[1], views[1], atol=1e-3)
+
+
+def test_each_language_keeps_its_most_frequent_words(spark, monkeypatch):
+    # Words are made up for the test.
+    monkeypatch.setattr(language, "WORDS_PER_LANGUAGE", 2)
+    rows = [(k, "ab ab cd cd ef", "xx") for k in range(50)] + [(99, "gh gh ij kl", "yy")]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(model.known) == {"ab", "cd", "gh", "ij"}
+
+
 def test_repeated_paragraphs_stay_once(spark, docs, none):
     passage = " ".join(prose(50, 60).split())
     near = changed(passage, 30)
