@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.frames import let, read_documents, words_of
 
 SHINGLE_WORDS = 5
-ONE_IN = 8
+ONE_IN = 4
 # Ranges of ids per shuffle partition: several, so that partitions come out even.
 RANGES_PER_PARTITION = 8
 
