@@ -144,13 +144,13 @@ def wind_strength(speed_kmh: Column, classes=WIND_CLASSES) -> Column:
 def band_low(month: Column, bands=None) -> Column:
     """Lower bound of the seasonal band for a month 1-12."""
     bands = bands or SEASONAL_BANDS
-    return F.try_element_at(_month_map({m: lo for m, (lo, _) in bands.items()}), month)
+    return F.try_element_at(month_values({m: lo for m, (lo, _) in bands.items()}), month)
 
 
 def band_high(month: Column, bands=None) -> Column:
     """Upper bound of the seasonal band for a month 1-12."""
     bands = bands or SEASONAL_BANDS
-    return F.try_element_at(_month_map({m: hi for m, (_, hi) in bands.items()}), month)
+    return F.try_element_at(month_values({m: hi for m, (_, hi) in bands.items()}), month)
 
 
 def outside_band(value: Column, month: Column, bands=None) -> Column:
@@ -159,7 +159,8 @@ def outside_band(value: Column, month: Column, bands=None) -> Column:
     return ~F.coalesce(inside, F.lit(False))
 
 
-def _month_map(values: dict) -> Column:
+def month_values(values: dict) -> Column:
+    """A map from month 1-12 to a value."""
     pairs = []
     for month in sorted(values):
         pairs += [F.lit(int(month)), F.lit(float(values[month]))]

@@ -262,6 +262,9 @@ def oracle_queries() -> dict[str, str]:
     )
     q["monthly_temperature_anomalies"] = _sql("temperature_anomalies.sql").replace("{deduped}", q["dedupe_readings"])
     q["station_neighbour_check"] = _sql("station_neighbours.sql").replace("{deduped}", q["dedupe_readings"])
+    q["yearly_climate_indices"] = _sql("climate_indices.sql").replace("{deduped}", q["dedupe_readings"])
+    roses = _sql("wind_rose.sql").replace("{deduped}", q["dedupe_readings"])
+    q["station_wind_rose"] = roses.replace("{wind_strength}", _sql("wind_strength.sql"))
     plain_means = ", ".join(f"avg({m}) AS avg_{m}" for m in MEASURES)
     q["daily_weather_history"] = _sql("daily_history.sql").replace("{deduped}", q["dedupe_readings"]).replace("{means}", plain_means)
     # Impossible values are gaps from the start, and days that stay incomplete are left out.

@@ -7,14 +7,14 @@ import os
 import duckdb
 import pytest
 
-from skyledger.plans import profiles, screening, stations, weather_tables
+from skyledger.plans import climate, profiles, screening, stations, weather_tables
 from skyledger.plans.oracle import oracle_queries
 
 from .helpers import bag
 
 QUERIES = {
     name: getattr(module, name)
-    for module in (screening, weather_tables, profiles, stations)
+    for module in (climate, screening, weather_tables, profiles, stations)
     for name in oracle_queries()
     if hasattr(module, name)
 }
