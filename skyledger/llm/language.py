@@ -10,7 +10,6 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -133,21 +132,25 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
     return LanguageModel(languages, {row[0]: np.array(row[1:], dtype=np.float64) for row in top})
 
 
-def _predictions(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    predictor = Predictor(model)
-    for batch in batches:
-        found = [predictor.predict(text.as_py()) for text in batch.column(1)]
-        languages, scores = pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), languages, scores], ["doc_id", "lang_pred", "score"])
-
-
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row; `und` with score 0 for null texts and texts without a letter.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """A struct of lang_pred and score; `und` with score 0 for null texts and texts without a letter.
 
     Of equally likely languages the first by name is taken.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(partial(_predictions, model=model), "doc_id long, lang_pred string, score double")
+
+    def predictions(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        predictor = Predictor(model)
+        for texts in parts:
+            found = [predictor.predict(x.as_py()) for x in texts]
+            columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    return F.arrow_udf(predictions, "lang_pred string, score double")(text.cast("string"))
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """(doc_id, lang_pred, score) for every row of `docs`, see `language_of`; other columns are ignored."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

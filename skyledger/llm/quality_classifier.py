@@ -13,7 +13,7 @@ of these fits are the views of the next round.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,6 +46,8 @@ TEXT_FEATURES = _CLASSES * _CLASSES + WORD_SLOTS + 3
 SOURCE_SLOTS = 32
 LANG_SLOTS = 16
 METADATA_FEATURES = SOURCE_SLOTS + LANG_SLOTS + 2
+# What the views read, in this order.
+INPUTS = {"text": "binary", "source": "string", "lang": "string", "n_chars": "long"}
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -122,16 +124,16 @@ def join_views(views: list[np.ndarray], labelled: list[np.ndarray], y: np.ndarra
     return model
 
 
-def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Feature tables of a batch with the columns doc_id, text, source, lang and n_chars."""
-    text = np.array([text_features(x.as_py() or b"") for x in batch.column(1)]).reshape(-1, TEXT_FEATURES)
-    known = zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True)
+def _views(columns: Sequence[pa.Array]) -> list[np.ndarray]:
+    """Feature tables of documents, given as the columns text, source, lang and n_chars."""
+    text = np.array([text_features(x.as_py() or b"") for x in columns[0]]).reshape(-1, TEXT_FEATURES)
+    known = zip(*(column.to_pylist() for column in columns[1:]), strict=True)
     return [text, np.array([metadata_features(*x) for x in known]).reshape(-1, METADATA_FEATURES)]
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text, metadata = _views(batch)
+        text, metadata = _views(batch.columns[1:5])
         columns = [batch.column(0), pa.array(list(text), pa.list_(pa.float32())), pa.array(list(metadata), pa.list_(pa.float32())), batch.column(5)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "metadata", "quality"])
 
@@ -156,7 +158,7 @@ def _retaught(batches: Iterator[pa.RecordBatch], views: list[np.ndarray], labell
                 yield pa.RecordBatch.from_arrays(columns, ["view", "documents", "weights"])
 
     for batch in batches:
-        found = _views(batch)
+        found = _views(batch.columns[1:5])
         for view, x in enumerate(found):
             odds = logit(views[view], x)
             sure = (odds >= edge + max(usual, 0)) | (odds <= min(usual, 0) - edge)
@@ -180,22 +182,8 @@ def exchange_labels(rows: DataFrame, views: list[np.ndarray], labelled: list[np.
     return taught
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores = model.scores(*_views(batch))
-        scores[[not text.as_py() for text in batch.column(1)]] = 0
-        columns = [pa.array(np.ascontiguousarray(scores[:, k])) for k in range(3)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "text_score", "metadata_score", "score"])
-
-
 def _inputs(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("text").cast("binary").alias("text"),
-        F.col("source").cast("string").alias("source"),
-        F.col("lang").cast("string").alias("lang"),
-        F.col("n_chars").cast("long").alias("n_chars"),
-    )
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *[F.col(name).cast(kind).alias(name) for name, kind in INPUTS.items()])
 
 
 def _drawn(name: str, wanted: int, total: int) -> Column:
@@ -231,18 +219,34 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS
     return join_views(views, [x[held] for x in labelled], y[held])
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:
-    """(doc_id, text_score, metadata_score, score, kept) for every row of `docs` (the columns of documents).
+def quality_of(model: QualityModel | None) -> Column:
+    """A struct of text_score, metadata_score and score from the columns text, source, lang and n_chars.
 
-    A null text counts as empty; an empty text is scored 0 and not kept. Without a
-    model nothing is known against a document: scores are null and kept is true.
+    A null text counts as empty, and an empty text is scored 0. Without a model all scores are null.
     """
+    names = ["text_score", "metadata_score", "score"]
     if model is None:
-        empty = [F.lit(None).cast("double").alias(name) for name in ("text_score", "metadata_score", "score")]
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *empty, F.lit(True).alias("kept"))
-    rows = _inputs(docs).withColumn("text", F.coalesce("text", F.lit("").cast("binary")))
-    full = rows.mapInArrow(partial(_scored, model=model), "doc_id long, text_score double, metadata_score double, score double")
-    return full.withColumn("kept", F.col("score") >= threshold)
+        return F.struct(*[F.lit(None).cast("double").alias(name) for name in names])
+
+    def scores(parts: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in parts:
+            found = model.scores(*_views(columns))
+            found[[not text.as_py() for text in columns[0]]] = 0
+            yield pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(x)) for x in found.T], names)
+
+    inputs = [F.col(name).cast(kind) for name, kind in INPUTS.items()]
+    return F.arrow_udf(scores, "text_score double, metadata_score double, score double")(*inputs)
+
+
+def is_good(score: Column, threshold: float = THRESHOLD) -> Column:
+    """Whether a document with this score is kept; without a score nothing is known against it."""
+    return F.coalesce(score >= threshold, F.lit(True))
+
+
+def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """(doc_id, text_score, metadata_score, score, kept) for every row of `docs` (the columns of documents)."""
+    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), quality_of(model).alias("found")).select("doc_id", "found.*")
+    return scored.withColumn("kept", is_good(F.col("score"), threshold))
 
 
 def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

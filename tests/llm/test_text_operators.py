@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -363,3 +364,18 @@ def test_neighbouring_licenses_are_told_apart(spark):
 def test_checksums_are_unsigned(spark):
     frame = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert sharding.shard_documents(frame).first().text_crc32 == zlib.crc32(b"a")
+
+
+def test_first_pipeline_stages_judge_row_by_row(spark, sf001):
+    stored = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    more = spark.createDataFrame([(-1, None), (-2, ""), (-3, "123 456"), (None, prose(1, 80))], "doc_id long, text string")
+    rows = stored.unionByName(more, allowMissingColumns=True).withColumn("score", F.lit(1))
+    known = corpus_pipeline.keep_known_languages(spark, rows, sf001)
+    good = corpus_pipeline.keep_good_quality(spark, rows, sf001)
+    for kept in (known, good):
+        assert kept.columns == rows.columns
+        ids = {r.doc_id for r in kept.select("doc_id").collect()}
+        assert not ids & {-1, -2} and len(ids) > 0.8 * stored.count()
+    assert known.where("doc_id is null").count() == 1 and known.where("doc_id = -3").count() == 0
+    assert corpus_pipeline.keep_known_languages(spark, rows.limit(0), sf001).count() == 0
+    assert corpus_pipeline.keep_good_quality(spark, rows.limit(0), sf001).count() == 0
