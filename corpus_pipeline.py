@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import read_documents, words_of
-from skyledger.llm.language import UNKNOWN, held_out, predict_languages, train_language_model
+from skyledger.llm.language import UNKNOWN, held_out, language_of, train_language_model
 from skyledger.llm.near_duplicates import near_duplicate_groups
 from skyledger.llm.packing import TOKENIZER_FILE, pack_pieces, token_pieces
-from skyledger.llm.quality_classifier import score_quality, train_quality_model
+from skyledger.llm.quality_classifier import is_good, quality_of, train_quality_model
 from skyledger.llm.repeated_paragraphs import MIN_WORDS, remove_repeated_paragraphs
 from skyledger.session import run_folder
 from skyledger.sources.tables import read_table
@@ -32,15 +32,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows. Null texts, texts without letters and unclear ones go."""
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
-    found = predict_languages(docs, model)
-    unclear = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    return _without(docs, found.where(unclear)).where("text is not null")
+    found = docs.select(*docs.columns, language_of(F.col("text"), model).alias("_language"))
+    clear = (F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)
+    return found.where(clear).select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the stored labels, does not reject."""
+    """Documents that the classifier, trained on the stored labels, does not reject. Empty texts are rejected."""
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, score_quality(docs, model).where("not kept"))
+    return docs.select(*docs.columns, quality_of(model).alias("_quality")).where(is_good(F.col("_quality.score"))).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
