@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyledger.llm import fingerprints, language, licenses, near_duplicates, packing, piece_codec, quality_classifier, quality_rules
-from skyledger.llm import repeated_paragraphs, sharding
+from skyledger.llm import repeated_paragraphs, repeated_passages, sharding
 from skyledger.llm.components import connected_components
 from tests.llm.samples import changed, no_documents, odd_documents, prose
 
@@ -287,6 +287,21 @@ def test_a_copied_page_with_blank_lines_goes_from_the_corpus(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_repeated_paragraphs(spark, frame, "").collect()] == [1]
 
 
+def test_passages_left_in_one_place_are_not_compared(spark, monkeypatch):
+    passage = " ".join(prose(50, 60).split())
+    compared = []
+
+    def counted(df):
+        compared.append(df.count())
+        return df
+
+    monkeypatch.setattr(repeated_passages, "stored", counted)
+    rows = [(1, f"Start.\n{passage}\nEnd."), (2, passage), (3, " ".join(prose(51, 60).split()))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in repeated_paragraphs.remove_repeated_paragraphs(frame).collect()} == {1: [], 2: [0], 3: []}
+    assert compared == [0]
+
+
 def test_piece_codec_equals_the_library(docs, none):
     path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
