@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from skyledger.llm.frames import read_documents
+from skyledger.llm.frames import in_parts, read_documents
 
 CAPACITY = 4096
 END_ID = 2
@@ -62,7 +62,7 @@ def encode(text: bytes, path: str) -> bytes:
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             ids = encode(text.as_py(), path) + end

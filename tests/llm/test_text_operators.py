@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -302,6 +303,13 @@ def test_passages_left_in_one_place_are_not_compared(spark, monkeypatch):
     assert compared == [0]
 
 
+def test_long_batches_are_tokenized_in_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1200)), pa.array([b"a few words"] * 1200)], ["doc_id", "text"])
+    pieces = list(packing._pieces([batch], os.path.join(TOKENIZERS, packing.TOKENIZER_FILE), packing.CAPACITY, packing.END_ID))
+    assert [k for part in pieces for k in part.column(0).to_pylist()] == list(range(1200))
+    assert max(part.num_rows for part in pieces) <= 500
+
+
 def test_piece_codec_equals_the_library(docs, none):
     path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
