@@ -310,6 +310,16 @@ def test_long_batches_are_tokenized_in_parts():
     assert max(part.num_rows for part in pieces) <= 500
 
 
+def test_long_batches_are_encoded_in_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1200)), pa.array(["a few words"] * 1200)], ["doc_id", "text"])
+    model = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
+    encoded = list(piece_codec._encoded([batch], model))
+    whole = pa.Table.from_batches(encoded).combine_chunks().to_batches()
+    for parts in (encoded, list(piece_codec._decoded(whole, model))):
+        assert [k for part in parts for k in part.column(0).to_pylist()] == list(range(1200))
+        assert max(part.num_rows for part in parts) <= 500
+
+
 def test_piece_codec_equals_the_library(docs, none):
     path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
