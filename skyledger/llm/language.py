@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import read_documents
+from skyledger.llm.frames import free_kept, read_documents
 
 UNKNOWN = "und"
 # Bounds of the training data and of the model, whatever the size of the input.
@@ -132,6 +132,15 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
     return LanguageModel(languages, {row[0]: np.array(row[1:], dtype=np.float64) for row in top})
 
 
+def _predictions(parts: Iterator[pa.Array], model: LanguageModel) -> Iterator[pa.Array]:
+    free_kept()
+    predictor = Predictor(model)
+    for texts in parts:
+        found = [predictor.predict(x.as_py()) for x in texts]
+        columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
+        yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of lang_pred and score; `und` with score 0 for null texts and texts without a letter.
 
@@ -139,11 +148,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """
 
     def predictions(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        predictor = Predictor(model)
-        for texts in parts:
-            found = [predictor.predict(x.as_py()) for x in texts]
-            columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        return _predictions(parts, model)
 
     return F.arrow_udf(predictions, "lang_pred string, score double")(text.cast("string"))
 

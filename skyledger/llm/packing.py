@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from skyledger.llm.frames import in_parts, read_documents
+from skyledger.llm.frames import in_parts, kept_by_worker, read_documents
 
 CAPACITY = 4096
 END_ID = 2
@@ -28,9 +28,8 @@ PIECES_PER_GROUP = 4096
 CACHED_WORDS = 1_000_000
 
 
-@cache
 def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """The tokenizer and the ids of words seen so far; a worker process keeps both between tasks."""
+    """The tokenizer and the ids of words seen so far."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizer.from_file(path), {}
 
@@ -46,7 +45,7 @@ def encode(text: bytes, path: str) -> bytes:
     The vocabulary drops white space and case and never joins across white space,
     so words are encoded one by one and repeated words come from the cache.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, known = kept_by_worker(_tokenizer, path)
     words = text.split() if b"<|" in text else text.lower().split()
     missing = {word for word in words if word not in known}
     if missing:

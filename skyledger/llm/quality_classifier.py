@@ -30,6 +30,8 @@ LABELLED_DOCUMENTS = 8_000
 # A task fits the views anew for so many documents that it labelled.
 BLOCK_DOCUMENTS = 8_000
 BLOCK_STEPS = 3
+# Rows that are turned into 64-bit numbers at a time.
+FIT_ROWS = 1_000
 ROUNDS = 3
 SURE = 0.95
 THRESHOLD = 0.5
@@ -75,15 +77,22 @@ def metadata_features(source: str | None, lang: str | None, n_chars: int | None)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, start: np.ndarray | None = None, steps: int = 50) -> np.ndarray:
-    """Weights of a logistic regression, the intercept last, by at most `steps` Newton steps from `start`."""
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float64)
-    w = np.zeros(x.shape[1]) if start is None else start.copy()
+    """Weights of a logistic regression, the intercept last, by at most `steps` Newton steps from `start`.
+
+    Each step sums over parts of the rows, so that beside `x` little memory is needed.
+    """
+    w = np.zeros(x.shape[1] + 1) if start is None else start.copy()
     ridge = np.full(len(w), penalty)
     ridge[-1] = 1e-6
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + ridge * w
-        step = np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + np.diag(ridge), slope)
+        slope, curve = ridge * w, np.diag(ridge)
+        for k in range(0, len(x), FIT_ROWS):
+            part = np.ones((len(x[k : k + FIT_ROWS]), len(w)))
+            part[:, :-1] = x[k : k + FIT_ROWS]
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            slope += part.T @ (p - y[k : k + FIT_ROWS])
+            curve += (part.T * (p * (1 - p) + 1e-9)) @ part
+        step = np.linalg.solve(curve, slope)
         w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-6:
             break

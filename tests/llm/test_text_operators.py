@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skyledger.llm import fingerprints, language, licenses, near_duplicates, packing, piece_codec, quality_classifier, quality_rules
+from skyledger.llm import fingerprints, frames, language, licenses, near_duplicates, packing, piece_codec, quality_classifier, quality_rules
 from skyledger.llm import repeated_paragraphs, repeated_passages, sharding
 from skyledger.llm.components import connected_components
 from tests.llm.samples import changed, no_documents, odd_documents, prose
@@ -210,6 +211,27 @@ def test_quality_classifier_on_held_back_labels(spark, sf001, docs, none):
     assert all(r.kept for r in quality_classifier.score_quality(docs, None).collect())
 
 
+def test_fitting_takes_little_memory_beside_the_rows():
+    x = np.random.default_rng(1).random((20_000, 100), np.float32)
+    tracemalloc.start()
+    try:
+        weights = quality_classifier.fit_logistic(x, (x[:, 0] > 0.5).astype(np.float64), steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert weights[0] == max(weights)
+    assert peak < x.nbytes
+
+
+def test_a_worker_keeps_one_value_until_its_memory_is_wanted():
+    packing.encode(b"a few words", os.path.join(TOKENIZERS, packing.TOKENIZER_FILE))
+    assert len(frames._KEPT) == 1
+    assert frames.kept_by_worker(len, "four") == 4
+    assert list(frames._KEPT) == [(len, "four")]
+    list(language._predictions(iter([pa.array(["a few words"])]), language.LanguageModel([], {})))
+    assert not frames._KEPT
+
+
 def test_each_view_learns_from_every_document_that_the_other_is_sure_of(spark, sf001):
     stored = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text is not null").coalesce(1)
     labels = {r.doc_id: float(r.quality) for r in spark.read.parquet(os.path.join(sf001, "labels.parquet")).collect() if r.quality is not None}
