@@ -13,13 +13,14 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 from itertools import groupby
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -30,8 +31,21 @@ MODEL_FILE = "piece_bpe_32k.model"
 CACHED_UNITS = 600_000
 CACHED_JOINS = 1_000_000
 SPACE = "▁"
-# Up to a space: the longest stretch that pieces never cross. Spaces belong to what follows them.
-_UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Up to a space or line end: the longest stretch that pieces never cross. Spaces belong to what follows them on the line.
+_UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+
+
+class _Units(dict[str, bytes]):
+    """The ids of stretches of text, each encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, unit: str) -> bytes:
+        if len(self) >= CACHED_UNITS:
+            self.clear()
+        ids = self[unit] = self.encode(unit)
+        return ids
 
 
 class PieceCodec:
@@ -46,9 +60,10 @@ class PieceCodec:
         self.scores = [model.get_score(k) for k in range(size)]
         byte_ids = {k: int(self.pieces[k][1:-1], 16) for k in special if model.is_byte(k)}
         self.bytes = {value: k for k, value in byte_ids.items()}
-        self.output = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
+        output = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
         for k in special:
-            self.output[k] = bytes([byte_ids[k]]) if k in byte_ids else b""
+            output[k] = bytes([byte_ids[k]]) if k in byte_ids else b""
+        self.output = pa.array(output, pa.large_binary())
         self.ranks = {piece: -self.scores[k] for piece, k in self.ids.items()}
         self.letters = {piece for piece in self.ids if len(piece) == 1}
         self.lengths = [len(piece) for piece in self.pieces]
@@ -57,7 +72,7 @@ class PieceCodec:
             self.automaton.add_word(piece, (len(piece) - 1, self.scores[k], k))
         self.automaton.make_automaton()
         self.joins: dict[int, bool] = {}
-        self.units: dict[str, bytes] = {}
+        self.units = _Units(self._encode_unit)
 
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short text by repeated merges, the best-scored neighbours first."""
@@ -116,20 +131,13 @@ class PieceCodec:
         """The ids of a text. An empty text has none."""
         if not text:
             return np.empty(0, np.int32)
-        found = []
-        for k, line in enumerate((SPACE + text.replace(" ", SPACE)).split("\n")):
-            for unit in ["\n"] * (k > 0) + _UNITS.findall(line):
-                ids = self.units.get(unit)
-                if ids is None:
-                    if len(self.units) >= CACHED_UNITS:
-                        self.units.clear()
-                    ids = self.units[unit] = self._encode_unit(unit)
-                found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
-
-    def decode(self, ids: list[int]) -> str:
+        units = _UNITS.findall(SPACE + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join(map(self.units.__getitem__, units)), np.int32)
+
+    def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        pieces = pa.LargeListArray.from_arrays([0, len(ids)], self.output.take(pa.array(ids, pa.int32())))
+        return pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))[0].as_py().decode("utf-8", "replace").removeprefix(" ")
 
 
 # A worker process keeps the automaton and the words seen so far between tasks.
@@ -147,7 +155,7 @@ def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Record
     codec = _codec(path)
     for batch in in_parts(batches):
         # One row at a time: ids as Python numbers take many times the room they have in the batch.
-        texts = [codec.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(1)]
+        texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(1)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 

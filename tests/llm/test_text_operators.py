@@ -342,6 +342,20 @@ def test_long_batches_are_encoded_in_parts():
         assert max(part.num_rows for part in parts) <= 500
 
 
+def test_decoding_takes_little_memory_for_an_id():
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a few words " * 50_000])], ["doc_id", "text"])
+    model = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
+    encoded = list(piece_codec._encoded([batch], model))
+    tracemalloc.start()
+    try:
+        decoded = list(piece_codec._decoded(encoded, model))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert decoded[0].column(2).equals(batch.column(1))
+    assert peak < 20 * len(encoded[0].column(1).values)
+
+
 def test_piece_codec_equals_the_library(docs, none):
     path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
