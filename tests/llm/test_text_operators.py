@@ -23,6 +23,7 @@ import corpus_pipeline
 from skyledger.llm import fingerprints, frames, language, licenses, near_duplicates, packing, piece_codec, quality_classifier, quality_rules
 from skyledger.llm import repeated_paragraphs, repeated_passages, sharding
 from skyledger.llm.components import connected_components
+from skyledger.session import work_root
 from tests.llm.samples import changed, no_documents, odd_documents, prose
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -325,6 +326,14 @@ def test_passages_left_in_one_place_are_not_compared(spark, monkeypatch):
     assert compared == [0]
 
 
+def test_only_the_edits_stay_on_disk(spark, docs):
+    folder = os.path.join(work_root(spark), "runs", "stored")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    cleaned = repeated_paragraphs.remove_repeated_paragraphs(docs)
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert cleaned.count() == docs.count()
+
+
 def test_long_batches_are_tokenized_in_parts():
     batch = pa.RecordBatch.from_arrays([pa.array(range(1200)), pa.array([b"a few words"] * 1200)], ["doc_id", "text"])
     pieces = list(packing._pieces([batch], os.path.join(TOKENIZERS, packing.TOKENIZER_FILE), packing.CAPACITY, packing.END_ID))
