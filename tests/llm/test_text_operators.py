@@ -334,6 +334,12 @@ def test_only_the_edits_stay_on_disk(spark, docs):
     assert cleaned.count() == docs.count()
 
 
+def test_each_text_is_cut_once(spark, capsys):
+    frame = spark.createDataFrame([(1, "a few words", "en", "web", 11)], "doc_id long, text string, lang string, source string, n_chars long")
+    corpus_pipeline.drop_repeated_paragraphs(spark, frame, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_long_batches_are_tokenized_in_parts():
     batch = pa.RecordBatch.from_arrays([pa.array(range(1200)), pa.array([b"a few words"] * 1200)], ["doc_id", "text"])
     pieces = list(packing._pieces([batch], os.path.join(TOKENIZERS, packing.TOKENIZER_FILE), packing.CAPACITY, packing.END_ID))
