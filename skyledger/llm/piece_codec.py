@@ -12,9 +12,10 @@ from __future__ import annotations
 import math
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 from itertools import groupby
 
 import ahocorasick
@@ -28,23 +29,44 @@ from sentencepiece import SentencePieceProcessor
 from skyledger.llm.frames import in_parts, read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_UNITS = 600_000
+CACHED_WORDS = 600_000
+CACHED_MARKS = 10_000
 CACHED_JOINS = 1_000_000
 SPACE = "▁"
 # Up to a space or line end: the longest stretch that pieces never cross. Spaces belong to what follows them on the line.
 _UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+# Where words are told apart: at the first of several spaces, since the others belong to the next word.
+_FIRST_SPACE = re.compile("(?<=[^ ]) ")
 
 
-class _Units(dict[str, bytes]):
-    """The ids of stretches of text, each encoded when it is first looked up."""
+class _Words(dict[str, bytes]):
+    """The ids of words with the space before them, each encoded when it is first looked up.
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+    Once half of the room is taken, words that are not looked up again until the
+    other half is taken too are forgotten. A word with marks at its end is put together
+    from the word and the marks, if no piece can hold both, so only the word is kept.
+    """
 
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= CACHED_UNITS:
+    def __init__(self, encode: Callable[[str], bytes], pairs: set[str]):
+        self.encode = encode
+        self.marks = lru_cache(CACHED_MARKS)(encode)
+        self.pairs = pairs
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(string.punctuation)
+        at = len(bare)
+        if 0 < at < len(word) and bare[-1] not in " \n" and word[at - 1 : at + 1] not in self.pairs:
+            return self[bare] + self.marks(word[at:])
+        if len(self) >= CACHED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
-        ids = self[unit] = self.encode(unit)
+        ids = self.older.get(word)
+        if ids is None:
+            # A line end has a space before it that is not in the text.
+            text = f" {word}".replace(" \n", "\n").replace(" ", SPACE)
+            ids = b"".join(map(self.encode, _UNITS.findall(text)))
+        self[word] = ids
         return ids
 
 
@@ -69,10 +91,10 @@ class PieceCodec:
         self.lengths = [len(piece) for piece in self.pieces]
         self.automaton = ahocorasick.Automaton()
         for piece, k in self.ids.items():
-            self.automaton.add_word(piece, (len(piece) - 1, self.scores[k], k))
+            self.automaton.add_word(piece, (len(piece), self.scores[k], k))
         self.automaton.make_automaton()
         self.joins: dict[int, bool] = {}
-        self.units = _Units(self._encode_unit)
+        self.words = _Words(self._encode_unit, {piece[k : k + 2] for piece in self.ids for k in range(len(piece) - 1)})
 
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short text by repeated merges, the best-scored neighbours first."""
@@ -101,8 +123,8 @@ class PieceCodec:
         last = [-1] * len(text) + [None]
         joins = self.joins
         # Index -1, the extra last place, stands for the start of the text.
-        for end, (back, gain, k) in self.automaton.iter(text):
-            start = end - back - 1
+        for end, (length, gain, k) in self.automaton.iter(text):
+            start = end - length
             total = score[start] + gain
             if total > score[end]:
                 before = last[start]
@@ -131,8 +153,9 @@ class PieceCodec:
         """The ids of a text. An empty text has none."""
         if not text:
             return np.empty(0, np.int32)
-        units = _UNITS.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self.units.__getitem__, units)), np.int32)
+        text = text.replace(SPACE, " ").replace("\n", " \n")
+        words = _FIRST_SPACE.split(text) if text[0] == " " or "  " in text else text.split(" ")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""

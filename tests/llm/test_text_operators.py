@@ -383,6 +383,24 @@ def test_piece_codec_equals_the_library(docs, none):
     assert piece_codec.encode_documents(none, path).count() == 0
 
 
+def test_piece_codec_encodes_a_frequent_word_once(monkeypatch):
+    monkeypatch.setattr(piece_codec, "CACHED_WORDS", 8)
+    path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
+    codec, encoded = piece_codec.PieceCodec(path), []
+    best_path = codec._best_path
+    codec._best_path = lambda text: encoded.append(text) or best_path(text)
+    text = " ".join(f"often, rare{k} often. often" for k in range(50))
+    assert codec.encode(text).tolist() == SentencePieceProcessor(model_file=path).encode(text)
+    assert sum("often" in x for x in encoded) == 1
+    assert len(codec.words) + len(codec.words.older) <= 8
+
+
+@pytest.mark.parametrize("text", [" a", "a ", "a  b", "\n", "a \n\n  b", "a▁ b", " .", "a\n.", "▁\n▁"])
+def test_piece_codec_on_spaces_and_line_ends(text):
+    path = os.path.join(TOKENIZERS, piece_codec.MODEL_FILE)
+    assert piece_codec._codec(path).encode(text).tolist() == SentencePieceProcessor(model_file=path).encode(text)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.characters(codec="utf-8", exclude_characters="▁\0"), max_size=40) | st.text("ab eInth.,\n 12", max_size=60))
 def test_piece_codec_on_any_text(text):
