@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,20 +32,27 @@ def held_out(doc_id: Column) -> Column:
 
 
 class LanguageModel:
-    """Log frequencies of words and of character runs per language."""
+    """Log frequencies of words and of character runs per language, as tables with one row for each word or run.
+
+    An array for each of them would take more memory, where the model is made and in every task that uses it.
+    """
 
     def __init__(self, languages: list[str], counts: dict[str, np.ndarray]):
         self.languages = languages
         self.known = {word: k for k, word in enumerate(counts)}
         table = np.array(list(counts.values()), dtype=np.float64).reshape(len(counts), len(languages))
         self.words = self._log_frequencies(table, table.sum(axis=0))
-        runs: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-        totals = np.zeros((LONGEST_RUN + 1, len(languages)))
-        for word, row in counts.items():
+        self.known_runs: dict[str, int] = {}
+        for word in counts:
             for run in self._runs(word):
-                runs[run] += row
-                totals[len(run)] += row
-        self.runs = {run: self._log_frequencies(row, totals[len(run)]) for run, row in runs.items()}
+                self.known_runs.setdefault(run, len(self.known_runs))
+        uses = np.zeros((len(self.known_runs), len(languages)))
+        for word, row in zip(counts, table, strict=True):
+            np.add.at(uses, [self.known_runs[run] for run in self._runs(word)], row)
+        lengths = np.fromiter(map(len, self.known_runs), np.int64, len(self.known_runs))
+        totals = np.zeros((LONGEST_RUN + 1, len(languages)))
+        np.add.at(totals, lengths, uses)
+        self.runs = self._log_frequencies(uses, totals[lengths])
 
     @staticmethod
     def _log_frequencies(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -62,9 +68,9 @@ class LanguageModel:
     def back_off(self, word: str) -> np.ndarray:
         """Mean score of the word's longest known runs; zero for a word with nothing known."""
         for n in range(LONGEST_RUN, 0, -1):
-            found = [self.runs[run] for run in self._runs(word, range(n, n + 1)) if run in self.runs and run != " "]
+            found = [self.known_runs[run] for run in self._runs(word, range(n, n + 1)) if run in self.known_runs and run != " "]
             if found:
-                return np.mean(found, axis=0)
+                return np.mean(self.runs[found], axis=0)
         return np.zeros(len(self.languages), dtype=np.float32)
 
 
@@ -128,8 +134,9 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
     names = [str(k) for k in range(len(languages))]
     used = per_word.select("word", *names, F.posexplode(F.array(*names)).alias("language", "uses")).where("uses > 0")
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "word"))
-    top = used.withColumn("rank", rank).where(F.col("rank") <= WORDS_PER_LANGUAGE).select("word", *names).distinct().orderBy("word").collect()
-    return LanguageModel(languages, {row[0]: np.array(row[1:], dtype=np.float64) for row in top})
+    top = used.withColumn("rank", rank).where(F.col("rank") <= WORDS_PER_LANGUAGE).select("word", *names).distinct().orderBy("word").toArrow()
+    counts = np.column_stack([top.column(name).to_numpy() for name in names])
+    return LanguageModel(languages, dict(zip(top.column("word").to_pylist(), counts, strict=True)))
 
 
 def _predictions(parts: Iterator[pa.Array], model: LanguageModel) -> Iterator[pa.Array]:

@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +141,11 @@ def _views(columns: Sequence[pa.Array]) -> list[np.ndarray]:
     return [text, np.array([metadata_features(*x) for x in known]).reshape(-1, METADATA_FEATURES)]
 
 
+def feature_table(rows: pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as the rows of one table, without making each value a Python number."""
+    return pc.list_flatten(rows).to_numpy().reshape(len(rows), -1)
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text, metadata = _views(batch.columns[1:5])
@@ -215,7 +221,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS
     y = found.column("quality").to_numpy()
     if len(set(y)) < 2:
         return None
-    labelled = [np.array(found.column(name).to_pylist(), np.float32) for name in ("text", "metadata")]
+    labelled = [feature_table(found.column(name)) for name in ("text", "metadata")]
     held = np.arange(len(y)) % 4 == 3
     if len(set(y[~held])) < 2 or len(set(y[held])) < 2:
         teaching = held = np.ones(len(y), dtype=bool)

@@ -224,6 +224,24 @@ def test_fitting_takes_little_memory_beside_the_rows():
     assert peak < x.nbytes
 
 
+def test_models_are_made_in_little_memory():
+    # Words are made up for the test.
+    words = {"".join(chr(97 + k // 26**n % 26) for n in range(4)): np.ones(4) for k in range(0, 400_000, 20)}
+    rows = pa.chunked_array([pa.array(list(np.ones((500, 200), np.float32)), pa.list_(pa.float32()))] * 2)
+    tracemalloc.start()
+    try:
+        model = language.LanguageModel(["de", "en", "es", "fr"], words)
+        kept = tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        table = quality_classifier.feature_table(rows)
+        peak = tracemalloc.get_traced_memory()[1] - kept
+    finally:
+        tracemalloc.stop()
+    assert kept < 135 * (len(model.known) + len(model.runs))
+    assert table.shape == (1000, 200) and table.dtype == np.float32 and table.all()
+    assert peak < 2 * table.nbytes
+
+
 def test_a_worker_keeps_one_value_until_its_memory_is_wanted():
     packing.encode(b"a few words", os.path.join(TOKENIZERS, packing.TOKENIZER_FILE))
     assert len(frames._KEPT) == 1
